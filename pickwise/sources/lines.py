@@ -122,6 +122,11 @@ def load_users(lines: DataFrame) -> DataFrame:
     return load_accounts(lines).drop("password")
 
 
+def rating_line_validity(lines: DataFrame) -> DataFrame:
+    """The rating lines with a boolean ``valid`` column, in one pass."""
+    return _rating_fields(lines).select("file_name", "line_no", "line", _rating_valid().alias("valid"))
+
+
 def rejected_catalog_lines(lines: DataFrame) -> DataFrame:
     """Catalog lines that fail parsing, unchanged."""
     return _catalog_fields(lines).where(~_catalog_valid()).select("file_name", "line_no", "line")

@@ -43,16 +43,25 @@ def write_clustered(
     df: DataFrame,
     path: str,
     keys: list[str],
+    sort_keys: list[str] | None = None,
     partitions: int | None = None,
     fmt: str = "parquet",
 ) -> None:
-    """Replace the table at ``path`` with rows range-partitioned and sorted by ``keys``.
+    """Replace the table at ``path`` with rows range-partitioned by ``keys``.
 
-    Every output file then covers a narrow key range and is sorted inside,
-    so Parquet min/max statistics let a filter on the key skip most files
-    and row groups. This is the lookup layout that an index gives a
-    document store.
+    Every output file then covers a narrow range of ``keys``, so Parquet
+    min/max statistics let a filter on them skip most files. Inside each
+    file rows are sorted by ``sort_keys`` (``keys`` by default), which lets a
+    filter on a second key skip row groups as well. This is the lookup
+    layout that indexes give a document store.
+
+    Give a second key after the lookup key so that a single hot key is
+    split over several files instead of landing in one task. The file
+    count follows the input's partitioning, which Spark sizes from
+    ``spark.sql.files.maxPartitionBytes``.
     """
-    n = partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    clustered = df.repartitionByRange(n, *[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    n = partitions or max(df.rdd.getNumPartitions(), 1)
+    clustered = df.repartitionByRange(n, *[F.col(k) for k in keys]).sortWithinPartitions(
+        *(sort_keys or keys)
+    )
     clustered.write.format(fmt).mode("overwrite").save(path)
