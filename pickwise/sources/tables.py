@@ -65,3 +65,45 @@ def write_clustered(
         *(sort_keys or keys)
     )
     clustered.write.format(fmt).mode("overwrite").save(path)
+
+
+# --- committed snapshots --------------------------------------------------------------------------
+#
+# A snapshot table is a folder of numbered versions, ``version=<n>``, plus a
+# ``_commits`` folder holding one empty marker file per finished version.
+# Writers build a new version beside the old ones and commit it by creating
+# its marker; readers take the newest committed version. Replacing the
+# table is therefore atomic for readers, and a writer that stops part way
+# leaves only an uncommitted folder that the next run writes over.
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed version numbers of the snapshot table at ``root``, oldest first."""
+    fs, hpath = _fs(spark, f"{root}/_commits")
+    if not fs.exists(hpath):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
+    return sorted(int(n) for n in names if n.isdigit())
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """The newest committed version, or None for an empty table."""
+    versions = committed_versions(spark, root)
+    return versions[-1] if versions else None
+
+
+def version_path(root: str, version: int) -> str:
+    """Folder of one version of a snapshot table."""
+    return f"{root}/version={version}"
+
+
+def commit_version(spark: SparkSession, root: str, version: int) -> None:
+    """Publish ``version`` by creating its commit marker."""
+    fs, hpath = _fs(spark, f"{root}/_commits/{version}")
+    fs.create(hpath, True).close()

@@ -69,6 +69,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _normal(df: pd.DataFrame, digits: int) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
+        if isinstance(out[c].dtype, pd.DatetimeTZDtype):
+            out[c] = out[c].dt.tz_convert("UTC").dt.tz_localize(None)
         if pd.api.types.is_float_dtype(out[c]):
             out[c] = out[c].round(digits)
         elif out[c].dtype == object:
