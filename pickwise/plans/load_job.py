@@ -140,7 +140,7 @@ def file_load_id(file_name):
 def rating_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The Rating table (all loads) as userId, productId, score, timestamp."""
     return (
-        spark.read.schema(schemas.RATINGS.add("load", T.StringType()))
+        spark.read.schema(schemas.with_field(schemas.RATINGS, "load", T.StringType()))
         .parquet(table_path)
         .select("userId", "productId", "score", "timestamp")
     )

@@ -109,3 +109,8 @@ EVENTS = T.StructType(
         T.StructField("timestamp", T.LongType()),
     ]
 )
+
+
+def with_field(schema: T.StructType, name: str, data_type: T.DataType) -> T.StructType:
+    """A copy of ``schema`` with one more field; the shared schemas stay unchanged."""
+    return T.StructType(schema.fields + [T.StructField(name, data_type)])

@@ -107,3 +107,22 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
 def source_path(root: str, name: str) -> str:
     """Path of the stored table ``name`` in a folder of Parquet tables."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root}/{name}.parquet"
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a plain file rather than a folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream source can read: folders as they are, a single file as a one-file glob.
+
+    The file source lists folders; for a plain file it needs a glob, so
+    ``.../t.parquet`` becomes ``.../t.parque[t]``.
+    """
+    if is_file(spark, path):
+        return path[:-1] + f"[{path[-1]}]"
+    return path

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck
+from compare import assert_same_rows, duck
 
 from pickwise.functions.time import month_of, register_month_function
 from pickwise.operators import stats
