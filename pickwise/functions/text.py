@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT32_MIN = -(2**31)
@@ -56,3 +56,18 @@ def int32_or_null(c: Column) -> Column:
 def decimal_or_null(c: Column) -> Column:
     """``c`` as a double when it is a decimal number, else null."""
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
+
+
+def where_computed(df: DataFrame, flag: str) -> DataFrame:
+    """Rows of ``df`` whose boolean column ``flag`` is true, without ``flag``.
+
+    A plain ``where`` on a computed column is pushed below the projection
+    that computes it, with the column's expression copied into the filter;
+    for parsed text that repeats the split and every regex once per field
+    reference. Filtering inside a generator keeps the test above the
+    projection, where code generation evaluates each subexpression once.
+    """
+    cols = [c for c in df.columns if c != flag]
+    packed = F.array(F.struct(*[F.col(c) for c in df.columns]))
+    kept = df.select(F.inline(F.filter(packed, lambda row: row[flag])))
+    return kept.select(*cols)

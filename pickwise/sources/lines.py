@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pickwise.functions.text import decimal_or_null, field, int32_or_null, java_trim, split_fields
+from pickwise.functions.text import decimal_or_null, field, int32_or_null, java_trim, split_fields, where_computed
 
 CATALOG_SEPARATOR = "^"
 RATING_SEPARATOR = " "
@@ -54,7 +54,7 @@ def load_products(lines: DataFrame) -> DataFrame:
     as split. Strings are trimmed; empty strings stay empty.
     """
     parsed = _catalog_fields(lines)
-    return parsed.where(_catalog_valid()).select(
+    return where_computed(parsed.select("*", F.coalesce(_catalog_valid(), F.lit(False)).alias("_ok")), "_ok").select(
         "file_name", "line_no", "productId", "name", "imageUrl", "categories"
     )
 
@@ -89,7 +89,7 @@ def load_rating_lines(lines: DataFrame) -> DataFrame:
     Extra trailing fields are ignored; scores are not range-checked.
     """
     parsed = _rating_fields(lines)
-    return parsed.where(_rating_valid()).select(
+    return where_computed(parsed.select("*", F.coalesce(_rating_valid(), F.lit(False)).alias("_ok")), "_ok").select(
         "file_name", "line_no", "userId", "productId", "score", "timestamp"
     )
 
@@ -114,7 +114,7 @@ def _account_valid() -> Column:
 def load_accounts(lines: DataFrame) -> DataFrame:
     """User rows of the valid account lines, password included, for the User table only."""
     parsed = _account_fields(lines)
-    return parsed.where(_account_valid()).select("file_name", "line_no", "userId", "username", "password")
+    return where_computed(parsed.select("*", F.coalesce(_account_valid(), F.lit(False)).alias("_ok")), "_ok").select("file_name", "line_no", "userId", "username", "password")
 
 
 def load_users(lines: DataFrame) -> DataFrame:
@@ -129,17 +129,17 @@ def rating_line_validity(lines: DataFrame) -> DataFrame:
 
 def rejected_catalog_lines(lines: DataFrame) -> DataFrame:
     """Catalog lines that fail parsing, unchanged."""
-    return _catalog_fields(lines).where(~_catalog_valid()).select("file_name", "line_no", "line")
+    return where_computed(_catalog_fields(lines).select("*", F.coalesce(~_catalog_valid(), F.lit(False)).alias("_ok")), "_ok").select("file_name", "line_no", "line")
 
 
 def rejected_rating_lines(lines: DataFrame) -> DataFrame:
     """Rating lines that fail parsing, unchanged."""
-    return _rating_fields(lines).where(~_rating_valid()).select("file_name", "line_no", "line")
+    return where_computed(_rating_fields(lines).select("*", F.coalesce(~_rating_valid(), F.lit(False)).alias("_ok")), "_ok").select("file_name", "line_no", "line")
 
 
 def rejected_account_lines(lines: DataFrame) -> DataFrame:
     """Account lines that fail parsing, unchanged."""
-    return _account_fields(lines).where(~_account_valid()).select("file_name", "line_no", "line")
+    return where_computed(_account_fields(lines).select("*", F.coalesce(~_account_valid(), F.lit(False)).alias("_ok")), "_ok").select("file_name", "line_no", "line")
 
 
 def rejected_lines(catalog: DataFrame, ratings: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise import schemas
-from pickwise.functions.text import decimal_or_null, field, int32_or_null, java_trim, split_fields
+from pickwise.functions.text import decimal_or_null, field, int32_or_null, java_trim, split_fields, where_computed
 
 MESSAGE_SEPARATOR = "|"
 MESSAGE_MIN_FIELDS = 4
@@ -47,7 +47,7 @@ def parse_rating_messages(messages: DataFrame) -> DataFrame:
     Redeliveries (same value under a new offset) each give a row.
     """
     parsed = _message_fields(messages)
-    return parsed.where(_message_valid()).select(
+    return where_computed(parsed.select("*", _message_valid().alias("_ok")), "_ok").select(
         "msg_offset",
         F.col("_user").alias("userId"),
         F.col("_product").alias("productId"),
@@ -60,7 +60,7 @@ def parse_rating_messages(messages: DataFrame) -> DataFrame:
 def bad_rating_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value cannot be parsed, null values included, unchanged."""
     parsed = _message_fields(messages)
-    return parsed.where(~_message_valid()).select("msg_offset", "msg_partition", "arrived_at", "value")
+    return where_computed(parsed.select("*", (~_message_valid()).alias("_ok")), "_ok").select("msg_offset", "msg_partition", "arrived_at", "value")
 
 
 def event_rows(messages: DataFrame) -> DataFrame:
