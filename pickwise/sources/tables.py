@@ -58,9 +58,10 @@ def write_clustered(
     Give a second key after the lookup key so that a single hot key is
     split over several files instead of landing in one task. The file
     count follows the input's partitioning, which Spark sizes from
-    ``spark.sql.files.maxPartitionBytes``.
+    ``spark.sql.files.maxPartitionBytes``, and is at least the session's
+    parallelism so that small tables are still split into key ranges.
     """
-    n = partitions or max(df.rdd.getNumPartitions(), 1)
+    n = partitions or max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism, 1)
     clustered = df.repartitionByRange(n, *[F.col(k) for k in keys]).sortWithinPartitions(
         *(sort_keys or keys)
     )
