@@ -63,3 +63,13 @@ def register_month_function(spark: SparkSession, tz: str = "UTC", name: str = MO
         f"RETURN CAST(year({day}) * 100 + month({day}) AS INT)"
     )
     return name
+
+
+def register_sql(spark: SparkSession, ratings, view: str = "ratings", tz: str = "UTC") -> str:
+    """Expose ``ratings`` to SQL as the temporary view ``view`` with the month function; return the function name.
+
+    ``SELECT productId, yyyymm(timestamp) AS time FROM ratings`` then works in
+    ``spark.sql``.
+    """
+    ratings.createOrReplaceTempView(view)
+    return register_month_function(spark, tz)

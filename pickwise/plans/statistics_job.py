@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise import schemas
-from pickwise.functions.time import register_month_function
+from pickwise.functions.time import register_month_function, register_sql
 from pickwise.operators import stats
 from pickwise.session import new_work_dir
 from pickwise.sources.tables import overwrite_table, read_source, read_table
@@ -35,8 +35,7 @@ def average_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 def ratings_with_month(spark: SparkSession, root: str) -> DataFrame:
     """Each rating's productId, score and UTC month, through the SQL month function."""
-    fn = register_month_function(spark)
-    read_source(spark, root, "ratings").createOrReplaceTempView("ratings")
+    fn = register_sql(spark, read_source(spark, root, "ratings"))
     return spark.sql(f"SELECT productId, score, {fn}(timestamp) AS time FROM ratings")
 
 
