@@ -2,6 +2,8 @@
 
 For each micro-batch ``n``:
 
+0. once, at start, the stored ratings are copied into user buckets so that
+   each batch reads only the buckets of its own users;
 1. the batch's valid events go to the rating log and its invalid messages
    to quarantine (see ``event_log``); the log is also the newest part of
    the recent-ratings cache, which the scoring reads as log + cached lists;
@@ -26,10 +28,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pickwise import schemas
 from pickwise.operators import online
 from pickwise.operators.similarity import ranked_edges
-from pickwise.session import new_work_dir, path_exists, source_path, stream_source_path
+from pickwise.session import new_work_dir, path_exists, sized_broadcast, source_path, stream_source_path
 from pickwise.sources.history import parsed_history
 from pickwise.sources.messages import rating_stream
-from pickwise.sources.tables import overwrite_table, read_source, read_table
+from pickwise.sources.tables import overwrite_table, read_source, read_table, rows_of_users, write_user_buckets
 from pickwise.streaming import runner
 from pickwise.streaming.event_log import read_log, record_batch
 
@@ -37,14 +39,20 @@ UPDATES = "OnlineUserRecommends/updates"
 
 
 def score_batch(
-    batch_events: DataFrame, logged: DataFrame, history: DataFrame, ratings: DataFrame, edges: DataFrame
+    batch_events: DataFrame, logged: DataFrame, history: DataFrame, ratings_path: str, edges: DataFrame
 ) -> DataFrame:
-    """Lists of the users in ``batch_events``, scored from all their ``logged`` events."""
-    users = online.event_users(batch_events)
+    """Lists of the users in ``batch_events``, scored from all their ``logged`` events.
+
+    The users' stored ratings are read from the user-bucketed copy at
+    ``ratings_path``, touching only the buckets of this batch's users.
+    """
+    spark = batch_events.sparkSession
+    users = sized_broadcast(online.event_users(batch_events), online.EVENT_USERS_BROADCAST_ROWS)
     events = logged.join(users, "userId", "left_semi").select(
         "msg_offset", "userId", "productId", "score", "timestamp"
     )
-    return online.online_recommendations(events, history, ratings, edges)
+    stored = rows_of_users(spark, ratings_path, users, schemas.RATINGS)
+    return online.online_recommendations(events, history, stored, edges)
 
 
 def read_lists(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -90,9 +98,11 @@ def run_online(
     """Start the online job on the streaming ``messages``; state and outputs live under ``out_dir``."""
     spark = messages.sparkSession
     log, quarantine = f"{out_dir}/log", f"{out_dir}/quarantine"
-    edges_path = f"{out_dir}/_edges"
+    edges_path, ratings_path = f"{out_dir}/_edges", f"{out_dir}/_ratings_by_user_bucket"
     if not path_exists(spark, edges_path):
         overwrite_table(ranked_edges(product_similars), edges_path)
+    if not path_exists(spark, ratings_path):
+        write_user_buckets(ratings, ratings_path)
     edges = read_table(spark, edges_path)
     history = parsed_history(history_lists)
 
@@ -101,7 +111,7 @@ def run_online(
         if batch_events.limit(1).count() == 0:
             runner.write_batch(spark.createDataFrame([], schemas.USER_RECOMMENDS), f"{out_dir}/{UPDATES}", batch_id)
             return
-        lists = score_batch(batch_events, read_log(spark, log, upto=batch_id), history, ratings, edges)
+        lists = score_batch(batch_events, read_log(spark, log, upto=batch_id), history, ratings_path, edges)
         runner.write_batch(lists, f"{out_dir}/{UPDATES}", batch_id)
 
     return runner.start(messages, handle, f"{out_dir}/_checkpoint", trigger, available_now)
