@@ -112,43 +112,56 @@ def commit_version(spark: SparkSession, root: str, version: int) -> None:
 
 # --- user-bucketed layout --------------------------------------------------------------------------
 
-USER_BUCKETS = 1024
+MIN_USER_BUCKETS = 16
+MAX_USER_BUCKETS = 4096
 
 
-def user_bucket(user_id):
-    """The bucket of a user id: a stable hash modulo ``USER_BUCKETS``."""
-    return F.pmod(F.xxhash64(user_id.cast("bigint")), F.lit(USER_BUCKETS)).cast("int")
+def user_bucket(user_id, buckets: int):
+    """The bucket of a user id: a stable hash modulo ``buckets``."""
+    return F.pmod(F.xxhash64(user_id.cast("bigint")), F.lit(buckets)).cast("int")
 
 
-def write_user_buckets(df: DataFrame, path: str, partitions: int | None = None) -> None:
+def user_bucket_count(df: DataFrame) -> int:
+    """Buckets for a user-bucketed copy of ``df``: eight per input partition or core, within bounds."""
+    n = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
+    return max(MIN_USER_BUCKETS, min(MAX_USER_BUCKETS, 8 * n))
+
+
+def write_user_buckets(
+    df: DataFrame, path: str, buckets: int, partitions: int | None = None, sort_keys: list[str] | None = None
+) -> None:
     """Replace the table at ``path`` with ``df`` partitioned into user buckets and sorted by user.
 
     A join against a small, broadcast set of users that carries the same
     bucket column lets dynamic partition pruning read only the buckets of
     those users. Rows are range-partitioned by (bucket, userId, productId)
-    before writing, so each task writes a few neighbouring buckets and a
-    very active user is spread over several files.
+    before writing (``sort_keys`` replaces userId, productId for tables
+    without a productId), so each task writes a few neighbouring buckets
+    and a very active user is spread over several files.
     """
     n = partitions or max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism, 1)
-    bucketed = df.withColumn("user_bucket", user_bucket(F.col("userId")))
+    keys = sort_keys or ["userId", "productId"]
+    bucketed = df.withColumn("user_bucket", user_bucket(F.col("userId"), buckets))
     (
-        bucketed.repartitionByRange(n, "user_bucket", "userId", "productId")
-        .sortWithinPartitions("user_bucket", "userId", "productId")
+        bucketed.repartitionByRange(n, "user_bucket", *keys)
+        .sortWithinPartitions("user_bucket", *keys)
         .write.mode("overwrite")
         .partitionBy("user_bucket")
         .parquet(path)
     )
 
 
-def rows_of_users(spark: SparkSession, path: str, users: DataFrame, schema: T.StructType) -> DataFrame:
-    """Rows of the user-bucketed table at ``path`` whose userId is in ``users`` (one column, userId).
+def rows_of_users(
+    spark: SparkSession, path: str, users: DataFrame, schema: T.StructType, buckets: int
+) -> DataFrame:
+    """Rows of the ``buckets``-bucketed table at ``path`` whose userId is in ``users`` (column userId).
 
     The buckets of ``users`` are collected first: there are at most
-    ``USER_BUCKETS`` of them whatever the number of users, and as a literal
+    ``buckets`` of them whatever the number of users, and as a literal
     partition filter they make the scan list only those bucket folders.
     """
     table = spark.read.schema(T.StructType(schema.fields + [T.StructField("user_bucket", T.IntegerType())])).parquet(path)
-    keys = users.select("userId").distinct().withColumn("user_bucket", user_bucket(F.col("userId")))
+    keys = users.select("userId").distinct().withColumn("user_bucket", user_bucket(F.col("userId"), buckets))
     buckets = [r[0] for r in keys.select("user_bucket").distinct().collect()]
     pruned = table.where(F.col("user_bucket").isin(buckets))
     return pruned.join(keys, ["user_bucket", "userId"], "left_semi").select(*schema.fieldNames())

@@ -2,8 +2,8 @@
 
 For each micro-batch ``n``:
 
-0. once, at start, the stored ratings are copied into user buckets so that
-   each batch reads only the buckets of its own users;
+0. once, at start, the stored ratings and the parsed cache are copied into
+   user buckets so that each batch reads only the buckets of its own users;
 1. the batch's valid events go to the rating log and its invalid messages
    to quarantine (see ``event_log``); the log is also the newest part of
    the recent-ratings cache, which the scoring reads as log + cached lists;
@@ -31,27 +31,52 @@ from pickwise.operators.similarity import ranked_edges
 from pickwise.session import new_work_dir, path_exists, sized_broadcast, source_path, stream_source_path
 from pickwise.sources.history import parsed_history
 from pickwise.sources.messages import rating_stream
-from pickwise.sources.tables import overwrite_table, read_source, read_table, rows_of_users, write_user_buckets
+from pickwise.sources.tables import overwrite_table, read_source, read_table, rows_of_users, user_bucket_count, write_user_buckets
 from pickwise.streaming import runner
 from pickwise.streaming.event_log import read_log, record_batch
 
 UPDATES = "OnlineUserRecommends/updates"
 
 
+HISTORY = T.StructType(
+    [
+        T.StructField("userId", T.LongType()),
+        T.StructField(
+            "items",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("position", T.IntegerType()),
+                        T.StructField("productId", T.LongType()),
+                        T.StructField("score", T.DoubleType()),
+                    ]
+                )
+            ),
+        ),
+    ]
+)
+
+
 def score_batch(
-    batch_events: DataFrame, logged: DataFrame, history: DataFrame, ratings_path: str, edges: DataFrame
+    batch_events: DataFrame,
+    logged: DataFrame,
+    state_dir: str,
+    buckets: int,
+    edges: DataFrame,
 ) -> DataFrame:
     """Lists of the users in ``batch_events``, scored from all their ``logged`` events.
 
-    The users' stored ratings are read from the user-bucketed copy at
-    ``ratings_path``, touching only the buckets of this batch's users.
+    The users' stored ratings and cached lists are read from the
+    user-bucketed copies under ``state_dir``, touching only the buckets of
+    this batch's users.
     """
     spark = batch_events.sparkSession
     users = sized_broadcast(online.event_users(batch_events), online.EVENT_USERS_BROADCAST_ROWS)
     events = logged.join(users, "userId", "left_semi").select(
         "msg_offset", "userId", "productId", "score", "timestamp"
     )
-    stored = rows_of_users(spark, ratings_path, users, schemas.RATINGS)
+    stored = rows_of_users(spark, f"{state_dir}/ratings", users, schemas.RATINGS, buckets)
+    history = rows_of_users(spark, f"{state_dir}/history", users, HISTORY, buckets)
     return online.online_recommendations(events, history, stored, edges)
 
 
@@ -98,20 +123,23 @@ def run_online(
     """Start the online job on the streaming ``messages``; state and outputs live under ``out_dir``."""
     spark = messages.sparkSession
     log, quarantine = f"{out_dir}/log", f"{out_dir}/quarantine"
-    edges_path, ratings_path = f"{out_dir}/_edges", f"{out_dir}/_ratings_by_user_bucket"
+    edges_path = f"{out_dir}/_edges"
     if not path_exists(spark, edges_path):
         overwrite_table(ranked_edges(product_similars), edges_path)
-    if not path_exists(spark, ratings_path):
-        write_user_buckets(ratings, ratings_path)
+    buckets = user_bucket_count(ratings)
+    state_dir = f"{out_dir}/_by_user_bucket/buckets={buckets}"
+    if not path_exists(spark, f"{state_dir}/history"):
+        write_user_buckets(ratings, f"{state_dir}/ratings", buckets)
+        write_user_buckets(parsed_history(history_lists), f"{state_dir}/history", buckets, sort_keys=["userId"])
     edges = read_table(spark, edges_path)
-    history = parsed_history(history_lists)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch_events = record_batch(batch, batch_id, log, quarantine)
         if batch_events.limit(1).count() == 0:
             runner.write_batch(spark.createDataFrame([], schemas.USER_RECOMMENDS), f"{out_dir}/{UPDATES}", batch_id)
             return
-        lists = score_batch(batch_events, read_log(spark, log, upto=batch_id), history, ratings_path, edges)
+        logged = read_log(spark, log, upto=batch_id)
+        lists = score_batch(batch_events, logged, state_dir, buckets, edges)
         runner.write_batch(lists, f"{out_dir}/{UPDATES}", batch_id)
 
     return runner.start(messages, handle, f"{out_dir}/_checkpoint", trigger, available_now)

@@ -123,9 +123,9 @@ def test_user_bucket_lookup_returns_exact_rows_and_prunes(spark, scratch, odd_di
 
     ratings = spark.read.schema(schemas.RATINGS).parquet(os.path.join(odd_dir, "ratings.parquet"))
     path = os.path.join(scratch, "by_bucket")
-    write_user_buckets(ratings, path)
+    write_user_buckets(ratings, path, 32)
     users = ratings.select("userId").distinct().orderBy("userId").limit(3)
-    got = rows_of_users(spark, path, users, schemas.RATINGS)
+    got = rows_of_users(spark, path, users, schemas.RATINGS, 32)
     want = ratings.join(users, "userId", "left_semi").select(*schemas.RATINGS.fieldNames())
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     plan = got._jdf.queryExecution().executedPlan().toString()
