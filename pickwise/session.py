@@ -66,11 +66,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """``path`` without a ``file:`` scheme, for local file system calls."""
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -79,21 +74,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the visible sub-folders of ``path`` (empty when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    names = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and not name.startswith(("_", ".")):
-            names.append(name)
-    return sorted(names)
-
-
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 

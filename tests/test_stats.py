@@ -63,3 +63,12 @@ def test_month_function_in_sql(spark):
     one = spark.range(1)
     negative = one.select(month_of(one.id * 0 - 1).alias("m")).collect()[0]["m"]
     assert negative == 196912
+
+
+def test_dataframe_and_sql_months_agree(spark, sf001):
+    ratings = spark.read.parquet(f"{sf001}/ratings.parquet")
+    name = register_month_function(spark)
+    ratings.createOrReplaceTempView("ratings_months")
+    via_sql = spark.sql(f"SELECT productId, score, {name}(timestamp) AS time FROM ratings_months")
+    assert stats.with_month(ratings).exceptAll(via_sql).count() == 0
+    assert via_sql.exceptAll(stats.with_month(ratings)).count() == 0
