@@ -55,3 +55,18 @@ def test_same_second_events_break_ties_by_offset(spark):
     # both events share a timestamp; the later offset (product 12) is the trigger
     tied = fx.USER7 + ["7|12|2.0|400"]
     assert _lists(_run(spark, tied)) == {7: []}
+
+
+def test_balanced_row_number_equals_window_with_a_hot_key(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from pickwise.operators.ranking import balanced_row_number
+
+    # made-up events: user 1 holds about a third of all rows
+    rows = [(1 if i % 3 == 0 else i % 50, i, (i * 7919) % 1000) for i in range(3000)]
+    df = spark.createDataFrame(rows, "userId bigint, msg_offset bigint, timestamp bigint")
+    order = [F.col("timestamp").desc(), F.col("msg_offset").desc()]
+    got = balanced_row_number(df, "userId", order, partitions=7)
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("userId").orderBy(*order)))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
