@@ -70,12 +70,12 @@ def write_clustered(
 
 # --- committed snapshots --------------------------------------------------------------------------
 #
-# A snapshot table is a folder of numbered versions, ``version=<n>``, plus a
-# ``_commits`` folder holding one empty marker file per finished version.
+# A versioned table is a folder of numbered versions, ``version=<n>``, plus
+# a ``_commits`` folder holding one empty marker file per finished version.
 # Writers build a new version beside the old ones and commit it by creating
-# its marker; readers take the newest committed version. Replacing the
-# table is therefore atomic for readers, and a writer that stops part way
-# leaves only an uncommitted folder that the next run writes over.
+# its marker; readers use committed versions only. A change is therefore
+# atomic for readers, and a writer that stops part way leaves only an
+# uncommitted folder that the next run writes over.
 
 
 def _fs(spark: SparkSession, path: str):

@@ -70,3 +70,17 @@ def test_balanced_row_number_equals_window_with_a_hot_key(spark):
     got = balanced_row_number(df, "userId", order, partitions=7)
     want = df.withColumn("rank", F.row_number().over(Window.partitionBy("userId").orderBy(*order)))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_merge_adds_each_event_once_across_reruns(spark, scratch):
+    from pickwise.plans.online_job import merge_events
+
+    base = spark.createDataFrame([(1, 2, 3.0, 4), (1, 2, 3.0, 4), (5, 6, None, 7)], schemas.RATINGS)
+    table = f"{scratch}/Rating"
+    first = fx.messages(spark, fx.USER7 + ["bad"])
+    assert merge_events(spark, first, base, table).count() == 3 + 4
+    assert merge_events(spark, first, base, table).count() == 3 + 4
+    more = first.unionByName(fx.messages(spark, ["8|1|5.0|1000", "8|1|5.0|1000"], first_offset=50))
+    merged = merge_events(spark, more, base, table)
+    assert merged.count() == 3 + 4 + 2
+    assert merged.where("score IS NULL").count() == 1
