@@ -19,25 +19,37 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+# Settings the jobs are written for; keyword arguments of ``build_session``
+# override them.
+SESSION_DEFAULTS = {
+    # Re-plan at run time: split skewed join partitions, merge small ones.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Shuffle partitions are merged towards this size, so a high initial
+    # partition count serves both small and very large inputs.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Scan splits of this size keep a task's input well inside executor memory.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.ui.enabled": "false",
+}
+
+
 def build_session(master: str = "local[*]", app: str = "pickwise", **conf: str) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     AQE stays on (skew-join splitting and partition coalescing at run time),
     the session time zone is UTC, Arrow is used for pandas exchange and the
-    web UI is off.
+    web UI is off. Keyword arguments set further options, with ``__`` for
+    dots: ``build_session(spark__sql__shuffle__partitions="2000")``.
     """
-    builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.ui.enabled", "false")
-    )
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    builder = SparkSession.builder.master(master).appName(app)
+    settings = dict(SESSION_DEFAULTS)
+    settings.update({key.replace("__", "."): value for key, value in conf.items()})
+    for key, value in settings.items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
