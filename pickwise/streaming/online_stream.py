@@ -1,43 +1,63 @@
 """The online job: re-rank a user's list after each rating event from the topic.
 
-For each micro-batch ``n``:
-
-0. once, at start, the stored ratings and the parsed cache are copied into
-   user buckets so that each batch reads only the buckets of its own users;
-1. the batch's valid events go to the rating log and its invalid messages
-   to quarantine (see ``event_log``); the log is also the newest part of
-   the recent-ratings cache, which the scoring reads as log + cached lists;
-2. the users of the batch are re-scored from everything logged up to
-   batch ``n``, so a late event joins the history and the newest event
-   stays the trigger;
-3. their lists, empty ones included, are written to
+Two streaming queries share the topic:
+
+* the quarantine query appends invalid messages to ``quarantine`` (a file
+  sink, exactly once through its own checkpoint);
+* the scoring query parses the valid events and keeps, per user, Spark
+  state holding the 21 newest events and the set of products rated through
+  events (``applyInPandasWithState``). In update mode each micro-batch
+  emits one row per user with new events: those events and the new state.
+
+For each micro-batch ``n`` of the scoring query, ``foreachBatch``:
+
+1. writes the batch's valid events to ``log/batch_id=<n>``, the rating log
+   that later jobs read as a rating table; the state store is the recent
+   cache, already updated when the batch arrives here;
+2. re-scores the batch's users from their state, their stored ratings and
+   cached lists (read from user-bucketed copies made once at start, so a
+   batch touches only the buckets of its own users) and the similarity
+   edges;
+3. writes their lists, empty ones included, to
    ``OnlineUserRecommends/updates/batch_id=<n>``.
 
-Readers take each user's list from the newest batch that wrote it, so the
-upsert never rewrites users the batch did not touch. ``compact_lists``
-folds the updates into one snapshot when they pile up.
+Per-batch work therefore follows the batch, not the length of the log. A
+replayed batch restarts from the state of the batch before it and
+overwrites its own folders, so it changes nothing. Readers take each user's
+list from the newest batch that wrote it; ``compact_lists`` folds the
+updates into one snapshot when they pile up.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pickwise import schemas
 from pickwise.operators import online
 from pickwise.operators.similarity import ranked_edges
 from pickwise.session import new_work_dir, path_exists, sized_broadcast, source_path, stream_source_path
 from pickwise.sources.history import parsed_history
-from pickwise.sources.messages import rating_stream
-from pickwise.sources.tables import overwrite_table, read_source, read_table, rows_of_users, user_bucket_count, write_user_buckets
+from pickwise.sources.messages import bad_rating_messages, event_rows, rating_stream
+from pickwise.sources.tables import (
+    overwrite_table,
+    read_source,
+    read_table,
+    rows_of_users,
+    user_bucket_count,
+    write_user_buckets,
+)
 from pickwise.streaming import runner
-from pickwise.streaming.event_log import read_log, record_batch
 
 UPDATES = "OnlineUserRecommends/updates"
 
-
 HISTORY = T.StructType(
     [
         T.StructField("userId", T.LongType()),
@@ -56,28 +76,66 @@ HISTORY = T.StructType(
     ]
 )
 
+EVENT = T.StructType([f for f in schemas.EVENTS.fields if f.name != "userId"])
+USER_STATE = T.StructType(
+    [
+        T.StructField("recent", T.ArrayType(EVENT)),
+        T.StructField("rated", T.ArrayType(T.LongType())),
+    ]
+)
+USER_UPDATE = T.StructType(
+    [
+        T.StructField("userId", T.LongType()),
+        T.StructField("new_events", T.ArrayType(EVENT)),
+        T.StructField("recent", T.ArrayType(EVENT)),
+        T.StructField("rated", T.ArrayType(T.LongType())),
+    ]
+)
+_EVENT_FIELDS = [f.name for f in EVENT.fields]
+
 
-def score_batch(
-    batch_events: DataFrame,
-    logged: DataFrame,
-    state_dir: str,
-    buckets: int,
-    edges: DataFrame,
-) -> DataFrame:
-    """Lists of the users in ``batch_events``, scored from all their ``logged`` events.
+def _as_events(rows) -> list[dict]:
+    return [dict(zip(_EVENT_FIELDS, tuple(r))) for r in rows]
 
-    The users' stored ratings and cached lists are read from the
-    user-bucketed copies under ``state_dir``, touching only the buckets of
-    this batch's users.
+
+def update_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold one user's new events into their state and emit the events and the new state.
+
+    The state keeps the user's newest ``online.RECENT_ENTRIES`` events by
+    (timestamp, msg_offset) and every product they rated through events.
     """
-    spark = batch_events.sparkSession
-    users = sized_broadcast(online.event_users(batch_events), online.EVENT_USERS_BROADCAST_ROWS)
-    events = logged.join(users, "userId", "left_semi").select(
-        "msg_offset", "userId", "productId", "score", "timestamp"
+    recent, rated = ([], []) if not state.exists else (_as_events(state.get[0]), list(state.get[1]))
+    new = pd.concat(list(batches), ignore_index=True)
+    new_events = new[_EVENT_FIELDS].to_dict("records")
+    merged = sorted(recent + new_events, key=lambda e: (e["timestamp"], e["msg_offset"]), reverse=True)
+    recent = merged[: online.RECENT_ENTRIES]
+    rated = sorted(set(rated) | set(int(p) for p in new["productId"]))
+    state.update((recent, rated))
+    yield pd.DataFrame({"userId": [key[0]], "new_events": [new_events], "recent": [recent], "rated": [rated]})
+
+
+def user_updates(messages: DataFrame) -> DataFrame:
+    """The streaming per-user updates (userId, new_events, recent, rated) of ``messages``."""
+    return event_rows(messages).groupBy("userId").applyInPandasWithState(
+        update_user, USER_UPDATE, USER_STATE, "update", GroupStateTimeout.NoTimeout
     )
+
+
+def score_users(updates: DataFrame, state_dir: str, buckets: int, edges: DataFrame) -> DataFrame:
+    """Online lists of the users in ``updates`` from their state and stored data."""
+    spark = updates.sparkSession
+    users = sized_broadcast(updates.select("userId"), online.EVENT_USERS_BROADCAST_ROWS)
+    recent = updates.select("userId", F.explode("recent").alias("e")).select("userId", "e.*")
     stored = rows_of_users(spark, f"{state_dir}/ratings", users, schemas.RATINGS, buckets)
+    rated = (
+        stored.select("userId", "productId")
+        .unionByName(updates.select("userId", F.explode("rated").alias("productId")))
+        .distinct()
+    )
     history = rows_of_users(spark, f"{state_dir}/history", users, HISTORY, buckets)
-    return online.online_recommendations(events, history, stored, edges)
+    cands = online.candidates(online.triggers(recent), rated, edges)
+    detail = online.priority_detail(cands, online.recent_window(recent, history), edges)
+    return online.nest_priorities(detail, users)
 
 
 def read_lists(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -119,10 +177,13 @@ def run_online(
     out_dir: str,
     trigger: str = runner.DEFAULT_TRIGGER,
     available_now: bool = False,
-) -> StreamingQuery:
-    """Start the online job on the streaming ``messages``; state and outputs live under ``out_dir``."""
+) -> list[StreamingQuery]:
+    """Start the online job on the streaming ``messages``; state and outputs live under ``out_dir``.
+
+    Returns the scoring query and the quarantine query.
+    """
     spark = messages.sparkSession
-    log, quarantine = f"{out_dir}/log", f"{out_dir}/quarantine"
+    log = f"{out_dir}/log"
     edges_path = f"{out_dir}/_edges"
     if not path_exists(spark, edges_path):
         overwrite_table(ranked_edges(product_similars), edges_path)
@@ -134,15 +195,32 @@ def run_online(
     edges = read_table(spark, edges_path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch_events = record_batch(batch, batch_id, log, quarantine)
-        if batch_events.limit(1).count() == 0:
-            runner.write_batch(spark.createDataFrame([], schemas.USER_RECOMMENDS), f"{out_dir}/{UPDATES}", batch_id)
-            return
-        logged = read_log(spark, log, upto=batch_id)
-        lists = score_batch(batch_events, logged, state_dir, buckets, edges)
-        runner.write_batch(lists, f"{out_dir}/{UPDATES}", batch_id)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            new_events = batch.select("userId", F.explode("new_events").alias("e")).select(
+                "e.msg_offset", "userId", "e.productId", "e.score", "e.timestamp"
+            )
+            runner.write_batch(new_events, log, batch_id)
+            runner.write_batch(score_users(batch, state_dir, buckets, edges), f"{out_dir}/{UPDATES}", batch_id)
+        finally:
+            batch.unpersist()
+
+    scoring = runner.start(
+        user_updates(messages), handle, f"{out_dir}/_checkpoint", trigger, available_now, output_mode="update"
+    )
+    return [scoring, quarantine(messages, out_dir, trigger, available_now)]
 
-    return runner.start(messages, handle, f"{out_dir}/_checkpoint", trigger, available_now)
+
+def quarantine(messages: DataFrame, out_dir: str, trigger: str, available_now: bool) -> StreamingQuery:
+    """Append the invalid messages of the stream to ``out_dir/quarantine``, exactly once."""
+    w = (
+        bad_rating_messages(messages)
+        .writeStream.format("parquet")
+        .option("path", f"{out_dir}/quarantine")
+        .option("checkpointLocation", f"{out_dir}/_checkpoint_quarantine")
+    )
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=trigger)
+    return w.start()
 
 
 def online_recommendation_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -152,12 +230,14 @@ def online_recommendation_stream(spark: SparkSession, root: str, out_dir: str |
     """
     out = out_dir or new_work_dir(spark, "online_stream")
     stream = rating_stream(spark, fmt="parquet", path=stream_source_path(spark, source_path(root, "rating_messages")), maxFilesPerTrigger="1")
-    run_online(
+    queries = run_online(
         stream,
         read_source(spark, root, "history_lists"),
         read_source(spark, root, "ratings"),
         read_source(spark, root, "product_similars"),
         out,
         available_now=True,
-    ).awaitTermination()
+    )
+    for q in queries:
+        q.awaitTermination()
     return read_lists(spark, out)

@@ -59,10 +59,11 @@ def test_online_stream_upserts_and_survives_replays(spark, scratch):
     os.makedirs(src)
 
     def run():
-        online_stream.run_online(
+        for q in online_stream.run_online(
             _stream(spark, src), fx.history(spark), fx.ratings(spark), fx.product_similars(spark), out,
             available_now=True,
-        ).awaitTermination()
+        ):
+            q.awaitTermination()
         return _lists(online_stream.read_lists(spark, out))
 
     _drop(src, "b0.parquet", fx.USER7 + fx.USER8 + [None, "not a rating"], 0)
