@@ -127,13 +127,13 @@ def score_users(updates: DataFrame, state_dir: str, buckets: int, edges: DataFra
     users = sized_broadcast(updates.select("userId"), online.EVENT_USERS_BROADCAST_ROWS)
     recent = updates.select("userId", F.explode("recent").alias("e")).select("userId", "e.*")
     stored = rows_of_users(spark, f"{state_dir}/ratings", users, schemas.RATINGS, buckets)
-    rated = (
+    rated = online.reused(
         stored.select("userId", "productId")
         .unionByName(updates.select("userId", F.explode("rated").alias("productId")))
         .distinct()
     )
     history = rows_of_users(spark, f"{state_dir}/history", users, HISTORY, buckets)
-    cands = online.candidates(online.triggers(recent), rated, edges)
+    cands = online.candidates(online.reused(online.triggers(recent)), rated, edges)
     detail = online.priority_detail(cands, online.recent_window(recent, history), edges)
     return online.nest_priorities(detail, users)
 
