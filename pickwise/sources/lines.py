@@ -29,6 +29,10 @@ RATING_MIN_FIELDS = 4
 ACCOUNT_MIN_FIELDS = 3
 
 
+def _valid_rows(parsed: DataFrame, valid: Column) -> DataFrame:
+    return where_computed(parsed.select("*", F.coalesce(valid, F.lit(False)).alias("_ok")), "_ok")
+
+
 def _catalog_fields(lines: DataFrame) -> DataFrame:
     f = split_fields(F.col("line"), CATALOG_SEPARATOR)
     return lines.select(
@@ -54,7 +58,7 @@ def load_products(lines: DataFrame) -> DataFrame:
     as split. Strings are trimmed; empty strings stay empty.
     """
     parsed = _catalog_fields(lines)
-    return where_computed(parsed.select("*", F.coalesce(_catalog_valid(), F.lit(False)).alias("_ok")), "_ok").select(
+    return _valid_rows(parsed, _catalog_valid()).select(
         "file_name", "line_no", "productId", "name", "imageUrl", "categories"
     )
 
@@ -89,7 +93,7 @@ def load_rating_lines(lines: DataFrame) -> DataFrame:
     Extra trailing fields are ignored; scores are not range-checked.
     """
     parsed = _rating_fields(lines)
-    return where_computed(parsed.select("*", F.coalesce(_rating_valid(), F.lit(False)).alias("_ok")), "_ok").select(
+    return _valid_rows(parsed, _rating_valid()).select(
         "file_name", "line_no", "userId", "productId", "score", "timestamp"
     )
 
@@ -114,7 +118,7 @@ def _account_valid() -> Column:
 def load_accounts(lines: DataFrame) -> DataFrame:
     """User rows of the valid account lines, password included, for the User table only."""
     parsed = _account_fields(lines)
-    return where_computed(parsed.select("*", F.coalesce(_account_valid(), F.lit(False)).alias("_ok")), "_ok").select("file_name", "line_no", "userId", "username", "password")
+    return _valid_rows(parsed, _account_valid()).select("file_name", "line_no", "userId", "username", "password")
 
 
 def load_users(lines: DataFrame) -> DataFrame:
@@ -129,17 +133,17 @@ def rating_line_validity(lines: DataFrame) -> DataFrame:
 
 def rejected_catalog_lines(lines: DataFrame) -> DataFrame:
     """Catalog lines that fail parsing, unchanged."""
-    return where_computed(_catalog_fields(lines).select("*", F.coalesce(~_catalog_valid(), F.lit(False)).alias("_ok")), "_ok").select("file_name", "line_no", "line")
+    return _valid_rows(_catalog_fields(lines), ~_catalog_valid()).select("file_name", "line_no", "line")
 
 
 def rejected_rating_lines(lines: DataFrame) -> DataFrame:
     """Rating lines that fail parsing, unchanged."""
-    return where_computed(_rating_fields(lines).select("*", F.coalesce(~_rating_valid(), F.lit(False)).alias("_ok")), "_ok").select("file_name", "line_no", "line")
+    return _valid_rows(_rating_fields(lines), ~_rating_valid()).select("file_name", "line_no", "line")
 
 
 def rejected_account_lines(lines: DataFrame) -> DataFrame:
     """Account lines that fail parsing, unchanged."""
-    return where_computed(_account_fields(lines).select("*", F.coalesce(~_account_valid(), F.lit(False)).alias("_ok")), "_ok").select("file_name", "line_no", "line")
+    return _valid_rows(_account_fields(lines), ~_account_valid()).select("file_name", "line_no", "line")
 
 
 def rejected_lines(catalog: DataFrame, ratings: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise import schemas
+from pickwise.session import source_path, stream_source_path
 from pickwise.functions.text import decimal_or_null, field, int32_or_null, java_trim, split_fields, where_computed
 
 MESSAGE_SEPARATOR = "|"
@@ -60,7 +61,8 @@ def parse_rating_messages(messages: DataFrame) -> DataFrame:
 def bad_rating_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value cannot be parsed, null values included, unchanged."""
     parsed = _message_fields(messages)
-    return where_computed(parsed.select("*", (~_message_valid()).alias("_ok")), "_ok").select("msg_offset", "msg_partition", "arrived_at", "value")
+    invalid = where_computed(parsed.select("*", (~_message_valid()).alias("_ok")), "_ok")
+    return invalid.select("msg_offset", "msg_partition", "arrived_at", "value")
 
 
 def event_rows(messages: DataFrame) -> DataFrame:
@@ -98,3 +100,9 @@ def rating_stream(
         )
     reader = spark.readStream.format(fmt).schema(schemas.RATING_MESSAGES).options(**options)
     return reader.load(path)
+
+
+def message_archive_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The stored message log of ``root`` replayed as a stream, one file per micro-batch."""
+    path = stream_source_path(spark, source_path(root, "rating_messages"))
+    return rating_stream(spark, fmt="parquet", path=path, maxFilesPerTrigger="1")

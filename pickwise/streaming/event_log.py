@@ -17,8 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pickwise import schemas
 from pickwise.session import new_work_dir, path_exists
-from pickwise.sources.messages import bad_rating_messages, event_rows, rating_stream
-from pickwise.session import source_path, stream_source_path
+from pickwise.sources.messages import bad_rating_messages, event_rows, message_archive_stream
 from pickwise.streaming import runner
 
 LOG_SCHEMA = T.StructType(schemas.EVENTS.fields + [T.StructField("batch_id", T.LongType())])
@@ -63,6 +62,6 @@ def rating_event_log(spark: SparkSession, root: str, out_dir: str | None = None)
     Columns: msg_offset, userId, productId, score, timestamp.
     """
     out = out_dir or new_work_dir(spark, "event_log")
-    stream = rating_stream(spark, fmt="parquet", path=stream_source_path(spark, source_path(root, "rating_messages")), maxFilesPerTrigger="1")
+    stream = message_archive_stream(spark, root)
     log_events(stream, out, available_now=True).awaitTermination()
     return read_log(spark, f"{out}/log").drop("batch_id")

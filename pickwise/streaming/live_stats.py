@@ -20,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pickwise.functions.time import month_of
 from pickwise.operators import stats
-from pickwise.session import new_work_dir, path_exists, source_path, stream_source_path
-from pickwise.sources.messages import bad_rating_messages, parse_rating_messages, rating_stream
+from pickwise.session import new_work_dir, path_exists
+from pickwise.sources.messages import bad_rating_messages, message_archive_stream, parse_rating_messages
 from pickwise.sources.tables import overwrite_table, read_source, read_table
 from pickwise.streaming import runner
 
@@ -104,7 +104,7 @@ def read_hot_products(spark: SparkSession, out_dir: str) -> DataFrame:
 def streaming_monthly_hot_products(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Stream the stored message log into the live monthly counts; return productId, time, count."""
     out = out_dir or new_work_dir(spark, "live_hot_products")
-    stream = rating_stream(spark, fmt="parquet", path=stream_source_path(spark, source_path(root, "rating_messages")), maxFilesPerTrigger="1")
+    stream = message_archive_stream(spark, root)
     for q in run_hot_products(stream, read_source(spark, root, "ratings"), out, available_now=True):
         q.awaitTermination()
     return read_hot_products(spark, out)
@@ -168,7 +168,7 @@ def read_average_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
 def streaming_average_ratings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Stream the stored message log into the live mean scores; return productId, avg."""
     out = out_dir or new_work_dir(spark, "live_average_ratings")
-    stream = rating_stream(spark, fmt="parquet", path=stream_source_path(spark, source_path(root, "rating_messages")), maxFilesPerTrigger="1")
+    stream = message_archive_stream(spark, root)
     for q in run_average_ratings(stream, read_source(spark, root, "ratings"), out, available_now=True):
         q.awaitTermination()
     return read_average_ratings(spark, out)

@@ -43,9 +43,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pickwise import schemas
 from pickwise.operators import online
 from pickwise.operators.similarity import ranked_edges
-from pickwise.session import new_work_dir, path_exists, sized_broadcast, source_path, stream_source_path
+from pickwise.session import new_work_dir, path_exists, sized_broadcast
 from pickwise.sources.history import parsed_history
-from pickwise.sources.messages import bad_rating_messages, event_rows, rating_stream
+from pickwise.sources.messages import bad_rating_messages, event_rows, message_archive_stream
 from pickwise.sources.tables import (
     overwrite_table,
     read_source,
@@ -229,7 +229,7 @@ def online_recommendation_stream(spark: SparkSession, root: str, out_dir: str |
     Columns: userId, recommends.
     """
     out = out_dir or new_work_dir(spark, "online_stream")
-    stream = rating_stream(spark, fmt="parquet", path=stream_source_path(spark, source_path(root, "rating_messages")), maxFilesPerTrigger="1")
+    stream = message_archive_stream(spark, root)
     queries = run_online(
         stream,
         read_source(spark, root, "history_lists"),
