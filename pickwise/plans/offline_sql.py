@@ -68,3 +68,15 @@ SELECT u.userId,
 FROM (SELECT DISTINCT userId FROM ev) u LEFT JOIN detail d USING (userId)
 GROUP BY u.userId
 """
+
+# OfflineUserRecommends: each user's ranked predictions as one ordered list.
+OFFLINE_USER_RECOMMENDS_FROM_FACTORS_SQL = f"""
+SELECT userId, list(struct_pack(productId := productId, score := score) ORDER BY rank) AS recommends
+FROM ({USER_RECOMMENDATIONS_FROM_FACTORS_SQL}) GROUP BY userId
+"""
+
+# ProductRecommends: each product's similar products as one ordered list.
+PRODUCT_RECOMMENDS_FROM_FACTORS_SQL = f"""
+SELECT productId, list(struct_pack(productId := similarId, score := similarity) ORDER BY rank) AS recommends
+FROM ({SIMILAR_PRODUCTS_FROM_FACTORS_SQL}) GROUP BY productId
+"""

@@ -86,12 +86,23 @@ def test_online_stream_upserts_and_survives_replays(spark, scratch):
     quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
     assert quarantined.count() == 2
 
+    online_stream.compact_lists(spark, out)
+    assert _lists(online_stream.read_lists(spark, out)) == third
+    _drop(src, "b3.parquet", ["9|1|5.0|700"], 300)
+    fourth = run()
+    assert fourth[7] == third[7] and fourth[8] == third[8] and fourth[9] != []
+
     all_values = fx.USER7 + fx.USER8 + ["7|12|2.0|500", "9|999|5.0|600"]
     batch = online.online_recommendations(
         event_rows(fx.messages(spark, all_values)), parsed_history(fx.history(spark)), fx.ratings(spark),
         ranked_edges(fx.product_similars(spark)),
     )
     assert _lists(batch) == third
+    final = online.online_recommendations(
+        event_rows(fx.messages(spark, all_values + ["9|1|5.0|700"])), parsed_history(fx.history(spark)),
+        fx.ratings(spark), ranked_edges(fx.product_similars(spark)),
+    )
+    assert _lists(final) == fourth
 
 
 def test_event_log_writes_every_valid_message_once(spark, scratch):
