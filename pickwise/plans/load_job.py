@@ -60,9 +60,8 @@ def rejected_source_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _write_source(
-    parsed: DataFrame, rejected: DataFrame, source: str, table_path: str, rejected_path: str, write
-) -> None:
+def _write_source(parsed: DataFrame, rejected: DataFrame, source: str, rejected_path: str, write) -> None:
+    """Write the parsed rows with ``write`` and the rejected lines under ``rejected_path/source=...``."""
     parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write(parsed)
@@ -92,7 +91,6 @@ def initial_load(spark: SparkSession, root: str, warehouse: str | None = None) -
         products,
         L.rejected_catalog_lines(catalog),
         "catalog",
-        f"{wh}/Product",
         rejected_path,
         lambda df: write_clustered(df, f"{wh}/Product", ["productId", "name"]),
     )
@@ -103,14 +101,13 @@ def initial_load(spark: SparkSession, root: str, warehouse: str | None = None) -
         write_clustered(df, f"{wh}/Rating", ["userId", "productId", "timestamp"])
         write_clustered(df, f"{wh}/Rating_by_product", ["productId", "userId", "timestamp"])
 
-    _write_source(ratings, L.rejected_rating_lines(drops), "ratings", f"{wh}/Rating", rejected_path, write_ratings)
+    _write_source(ratings, L.rejected_rating_lines(drops), "ratings", rejected_path, write_ratings)
 
     users = L.load_accounts(accounts).select("userId", "username", "password")
     _write_source(
         users,
         L.rejected_account_lines(accounts),
         "accounts",
-        f"{wh}/User",
         rejected_path,
         lambda df: write_clustered(df, f"{wh}/User", ["userId", "username"]),
     )

@@ -23,14 +23,14 @@ from pickwise.streaming import runner
 LOG_SCHEMA = T.StructType(schemas.EVENTS.fields + [T.StructField("batch_id", T.LongType())])
 
 
-def record_batch(batch: DataFrame, batch_id: int, log: str, quarantine: str) -> DataFrame:
-    """Write one micro-batch's valid events and invalid messages; return the valid events (persisted)."""
+def record_batch(batch: DataFrame, batch_id: int, log: str, quarantine: str) -> None:
+    """Write one micro-batch's valid events to the log and its invalid messages to quarantine."""
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    events = event_rows(batch)
-    runner.write_batch(events, log, batch_id)
-    runner.write_batch(bad_rating_messages(batch), quarantine, batch_id)
-    batch.unpersist()
-    return read_log(batch.sparkSession, log, upto=batch_id).where(F.col("batch_id") == batch_id)
+    try:
+        runner.write_batch(event_rows(batch), log, batch_id)
+        runner.write_batch(bad_rating_messages(batch), quarantine, batch_id)
+    finally:
+        batch.unpersist()
 
 
 def read_log(spark: SparkSession, log: str, upto: int | None = None) -> DataFrame:
