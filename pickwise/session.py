@@ -31,6 +31,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     # Scan splits of this size keep a task's input well inside executor memory.
     "spark.sql.files.maxPartitionBytes": "256m",
+    # Delete reliable checkpoint files once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",

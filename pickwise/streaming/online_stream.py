@@ -121,19 +121,30 @@ def user_updates(messages: DataFrame) -> DataFrame:
     )
 
 
-def score_users(updates: DataFrame, state_dir: str, buckets: int, edges: DataFrame) -> DataFrame:
-    """Online lists of the users in ``updates`` from their state and stored data."""
+def score_users(
+    updates: DataFrame, state_dir: str, buckets: int, edges: DataFrame, held: list[DataFrame]
+) -> DataFrame:
+    """Online lists of the users in ``updates`` from their state and stored data.
+
+    The rated set and the triggers, which two branches read, are persisted
+    and appended to ``held``; the caller releases them after the batch.
+    """
     spark = updates.sparkSession
+
+    def hold(df: DataFrame) -> DataFrame:
+        held.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return held[-1]
+
     users = sized_broadcast(updates.select("userId"), online.EVENT_USERS_BROADCAST_ROWS)
     recent = updates.select("userId", F.explode("recent").alias("e")).select("userId", "e.*")
     stored = rows_of_users(spark, f"{state_dir}/ratings", users, schemas.RATINGS, buckets)
-    rated = online.reused(
+    rated = hold(
         stored.select("userId", "productId")
         .unionByName(updates.select("userId", F.explode("rated").alias("productId")))
         .distinct()
     )
     history = rows_of_users(spark, f"{state_dir}/history", users, HISTORY, buckets)
-    cands = online.candidates(online.reused(online.triggers(recent)), rated, edges)
+    cands = online.candidates(hold(online.triggers(recent)), rated, edges)
     detail = online.priority_detail(cands, online.recent_window(recent, history), edges)
     return online.nest_priorities(detail, users)
 
@@ -196,13 +207,17 @@ def run_online(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        held: list[DataFrame] = []
         try:
             new_events = batch.select("userId", F.explode("new_events").alias("e")).select(
                 "e.msg_offset", "userId", "e.productId", "e.score", "e.timestamp"
             )
             runner.write_batch(new_events, log, batch_id)
-            runner.write_batch(score_users(batch, state_dir, buckets, edges), f"{out_dir}/{UPDATES}", batch_id)
+            lists = score_users(batch, state_dir, buckets, edges, held)
+            runner.write_batch(lists, f"{out_dir}/{UPDATES}", batch_id)
         finally:
+            for df in held:
+                df.unpersist()
             batch.unpersist()
 
     scoring = runner.start(
