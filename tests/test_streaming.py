@@ -151,3 +151,20 @@ def test_live_statistics_equal_batch_after_restarts(spark, scratch):
         stats.monthly_hot_products(everything).select("productId", "time", "count").toPandas(),
     )
     assert_same_rows(live_stats.read_average_ratings(spark, avg_dir), stats.average_ratings(everything).toPandas())
+
+
+def test_folding_the_log_adds_each_batch_once(spark, scratch):
+    from pickwise.plans.online_job import fold_log
+
+    src, out = os.path.join(scratch, "topic"), os.path.join(scratch, "log")
+    os.makedirs(src)
+    base = spark.createDataFrame([(1, 2, 3.0, 4), (1, 2, 3.0, 4)], schemas.RATINGS)
+    table = os.path.join(scratch, "Rating")
+    _drop(src, "a.parquet", ["1|7|4.0|100", "2|8|1.0|200", "bad"], 0)
+    event_log.log_events(_stream(spark, src), out, available_now=True).awaitTermination()
+    assert fold_log(spark, f"{out}/log", base, table).count() == 4
+    assert fold_log(spark, f"{out}/log", base, table).count() == 4
+    _drop(src, "b.parquet", ["3|9|5.0|300"], 10)
+    event_log.log_events(_stream(spark, src), out, available_now=True).awaitTermination()
+    rows = sorted(tuple(r) for r in fold_log(spark, f"{out}/log", base, table).collect())
+    assert rows == [(1, 2, 3.0, 4), (1, 2, 3.0, 4), (1, 7, 4.0, 100), (2, 8, 1.0, 200), (3, 9, 5.0, 300)]
