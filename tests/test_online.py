@@ -84,3 +84,18 @@ def test_merge_adds_each_event_once_across_reruns(spark, scratch):
     merged = merge_events(spark, more, base, table)
     assert merged.count() == 3 + 4 + 2
     assert merged.where("score IS NULL").count() == 1
+
+
+def test_written_cache_parses_back_to_the_refreshed_entries(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from pickwise.plans import online_job
+    from pickwise.sources.history import parse_recent_history
+
+    entries = online_job.refresh_recent_history(spark, sf001, scratch)
+    written = spark.read.schema(schemas.HISTORY_LISTS).parquet(f"{scratch}/history_lists")
+    back = parse_recent_history(written).select(
+        F.col("userId").cast("bigint").alias("userId"), "position",
+        F.col("productId").cast("bigint").alias("productId"), "score",
+    )
+    assert back.exceptAll(entries).count() == 0 and entries.exceptAll(back).count() == 0
