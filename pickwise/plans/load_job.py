@@ -60,16 +60,19 @@ def rejected_source_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _write_source(parsed: DataFrame, rejected: DataFrame, source: str, rejected_path: str, write) -> None:
-    """Write the parsed rows with ``write`` and the rejected lines under ``rejected_path/source=...``."""
-    parsed.persist(StorageLevel.MEMORY_AND_DISK)
+def _load_source(checked: DataFrame, columns: list[str], source: str, rejected_path: str, write) -> None:
+    """Write the valid rows of ``checked`` with ``write`` and its invalid lines as rejected.
+
+    ``checked`` holds every line once with its parsed fields and ``valid``;
+    it is persisted, so each source is read and parsed a single time.
+    """
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write(parsed)
-        rejected.select(F.lit(source).alias("source"), "*").write.mode("overwrite").parquet(
-            f"{rejected_path}/source={source}"
-        )
+        write(checked.where(F.col("valid")).select(*columns))
+        rejected = checked.where(~F.col("valid")).select(F.lit(source).alias("source"), "file_name", "line_no", "line")
+        rejected.write.mode("overwrite").parquet(f"{rejected_path}/source={source}")
     finally:
-        parsed.unpersist()
+        checked.unpersist()
 
 
 def initial_load(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -82,31 +85,29 @@ def initial_load(spark: SparkSession, root: str, warehouse: str | None = None) -
     """
     wh = warehouse or new_work_dir(spark, "warehouse")
     rejected_path = f"{wh}/_rejected"
-    catalog = read_source(spark, root, "catalog_lines")
-    drops = read_source(spark, root, "rating_drops")
-    accounts = read_source(spark, root, "account_lines")
-
-    products = L.load_products(catalog).select("productId", "name", "imageUrl", "categories")
-    _write_source(
-        products,
-        L.rejected_catalog_lines(catalog),
+
+    _load_source(
+        L.checked_catalog(read_source(spark, root, "catalog_lines")),
+        ["productId", "name", "imageUrl", "categories"],
         "catalog",
         rejected_path,
         lambda df: write_clustered(df, f"{wh}/Product", ["productId", "name"]),
     )
 
-    ratings = L.load_rating_lines(drops).select("userId", "productId", "score", "timestamp")
-
     def write_ratings(df: DataFrame) -> None:
         write_clustered(df, f"{wh}/Rating", ["userId", "productId", "timestamp"])
         write_clustered(df, f"{wh}/Rating_by_product", ["productId", "userId", "timestamp"])
 
-    _write_source(ratings, L.rejected_rating_lines(drops), "ratings", rejected_path, write_ratings)
-
-    users = L.load_accounts(accounts).select("userId", "username", "password")
-    _write_source(
-        users,
-        L.rejected_account_lines(accounts),
+    _load_source(
+        L.checked_ratings(read_source(spark, root, "rating_drops")),
+        ["userId", "productId", "score", "timestamp"],
+        "ratings",
+        rejected_path,
+        write_ratings,
+    )
+    _load_source(
+        L.checked_accounts(read_source(spark, root, "account_lines")),
+        ["userId", "username", "password"],
         "accounts",
         rejected_path,
         lambda df: write_clustered(df, f"{wh}/User", ["userId", "username"]),

@@ -126,6 +126,21 @@ def load_users(lines: DataFrame) -> DataFrame:
     return load_accounts(lines).drop("password")
 
 
+def checked_catalog(lines: DataFrame) -> DataFrame:
+    """Every catalog line with its parsed product fields and a boolean ``valid``, in one pass."""
+    return _catalog_fields(lines).select("*", F.coalesce(_catalog_valid(), F.lit(False)).alias("valid"))
+
+
+def checked_ratings(lines: DataFrame) -> DataFrame:
+    """Every rating line with its parsed rating fields and a boolean ``valid``, in one pass."""
+    return _rating_fields(lines).select("*", F.coalesce(_rating_valid(), F.lit(False)).alias("valid"))
+
+
+def checked_accounts(lines: DataFrame) -> DataFrame:
+    """Every account line with its parsed user fields and a boolean ``valid``, in one pass."""
+    return _account_fields(lines).select("*", F.coalesce(_account_valid(), F.lit(False)).alias("valid"))
+
+
 def rating_line_validity(lines: DataFrame) -> DataFrame:
     """The rating lines with a boolean ``valid`` column, in one pass."""
     return _rating_fields(lines).select("file_name", "line_no", "line", _rating_valid().alias("valid"))

@@ -132,3 +132,21 @@ def test_user_bucket_lookup_returns_exact_rows_and_prunes(spark, scratch, odd_di
     assert "user_bucket" in plan and " IN (" in plan
     assert ratings.count() == spark.read.parquet(path).count()
     assert spark.read.parquet(path).where(F.col("score").isNull()).count() == ratings.where("score IS NULL").count()
+
+
+def test_initial_load_writes_exactly_the_parsed_rows(spark, scratch, odd_dir):
+    report = {r["table_name"]: (r["rows_written"], r["lines_rejected"])
+              for r in load_job.initial_load(spark, odd_dir, scratch).collect()}
+    products = load_job.load_products(spark, odd_dir).drop("file_name", "line_no")
+    ratings = load_job.load_rating_lines(spark, odd_dir).drop("file_name", "line_no")
+    users = L.load_accounts(spark.read.parquet(os.path.join(odd_dir, "account_lines.parquet"))).drop(
+        "file_name", "line_no"
+    )
+    for name, want in (("Product", products), ("Rating", ratings), ("User", users)):
+        got = spark.read.parquet(os.path.join(scratch, name))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        assert report[name][0] == want.count()
+    by_product = spark.read.parquet(os.path.join(scratch, "Rating_by_product"))
+    assert by_product.exceptAll(ratings).count() == 0 and ratings.exceptAll(by_product).count() == 0
+    rejected = spark.read.parquet(os.path.join(scratch, "_rejected"))
+    assert rejected.count() == sum(v[1] for v in report.values())
