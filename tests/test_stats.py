@@ -72,3 +72,21 @@ def test_dataframe_and_sql_months_agree(spark, sf001):
     via_sql = spark.sql(f"SELECT productId, score, {name}(timestamp) AS time FROM ratings_months")
     assert stats.with_month(ratings).exceptAll(via_sql).count() == 0
     assert via_sql.exceptAll(stats.with_month(ratings)).count() == 0
+
+
+def test_region_zone_months_match_zoneinfo(spark):
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    # made-up instants around month ends and daylight-saving changes
+    seconds = []
+    for year in (2019, 2022, 2024):
+        for month in range(1, 13):
+            start = int(dt.datetime(year, month, 1, tzinfo=dt.timezone.utc).timestamp())
+            seconds += [start + d for d in (-7200, -3601, -1, 0, 1, 3599, 7200)]
+    seconds += [0, 1711846799, 1711846800, 1729987199, 1729987200]
+    df = spark.createDataFrame([(s,) for s in seconds], "ts long")
+    for tz in ("Europe/Berlin", "America/New_York", "Asia/Shanghai"):
+        got = [r[0] for r in df.select(month_of(df.ts, tz)).collect()]
+        want = [int(dt.datetime.fromtimestamp(s, ZoneInfo(tz)).strftime("%Y%m")) for s in seconds]
+        assert got == want, tz
