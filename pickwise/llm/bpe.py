@@ -9,7 +9,7 @@ as its slowest word, whatever the number of words.
 
 The vocabulary file is read by path and never trained or copied. It holds a
 BPE model with a word-end suffix over byte symbols, whose texts are
-composed (NFC), lower-cased and split by ``word_pattern``.
+composed (NFC), lower-cased and split by ``WORD``.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 
 from pickwise.llm.tables import read_columns
 
+# Contractions, runs of letters, single digits, runs of other characters; white space is dropped.
+WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 WORD_END = "</w>"
 
 # Distinct words whose tokens a worker remembers; beyond that it starts anew.
@@ -38,22 +40,6 @@ REMEMBERED_WORDS = 200_000
 BATCH_CHARS = 2_000_000
 
 
-@lru_cache(maxsize=1)
-def word_pattern() -> regex.Pattern:
-    """The words of a normalised text: contractions, runs of letters, single digits, runs of other characters.
-
-    Letters and digits are those that Python's Unicode tables know;
-    characters that only the newer tables of ``regex`` call letters count as
-    other characters, as they do for the published vocabulary.
-    """
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    newer = [c for c in regex.findall(r"[\p{L}\p{N}]", every) if unicodedata.category(c) == "Cn"]
-    new = f"[{''.join(newer)}]" if newer else r"[^\s\S]"
-    return regex.compile(
-        rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d|[\p{{L}}--{new}]+|[\p{{N}}--{new}]|[[^\s\p{{L}}\p{{N}}]||{new}]+"
-    )
-
-
 def byte_symbols() -> list[str]:
     """The character that stands for each byte: itself if printable, else the next one from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -84,7 +70,6 @@ class BpeVocabulary:
         self.merged = np.array([ids[a + b] for a, b in merges])
         specials = "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))
         self.special_pattern = regex.compile(f"({specials})") if specials else None
-        self.words = word_pattern().findall
         self.known: dict[str, np.ndarray] = {}
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -156,12 +141,12 @@ class BpeVocabulary:
 
     def _split(self, text: str) -> list[str]:
         if self.special_pattern is None or not any(s in text for s in self.special):
-            return self.words(normalised(text))
+            return WORD.findall(normalised(text))
         for s, i in self.special.items():
             self.known.setdefault(s, np.array([i], np.uint32))
         words: list[str] = []
         for n, part in enumerate(self.special_pattern.split(text)):
-            words += [part] if n % 2 else self.words(normalised(part))
+            words += [part] if n % 2 else WORD.findall(normalised(part))
         return words
 
     def decode(self, ids: np.ndarray) -> str:
