@@ -11,8 +11,13 @@ candidates, and candidates are compared exactly.
 Equal texts are one text from the start. In a band's bucket of texts nobody
 is compared with everybody: all are compared with one member, those that are
 not like it with two more, then four, and so on, until a text has found a
-similar one or has met the whole bucket. A bucket of thousands of copies
-takes one comparison each.
+similar one or has met the whole bucket. The members met first are those that
+share buckets with the most texts: the original that thousands of copies were
+edited from is like each of them, while two copies need not be alike.
+
+Texts around one long common passage can fill a bucket without being alike.
+Those without a similar text after ``BUCKET_ROUNDS`` rounds look for one in new
+buckets, by the rarest runs of a text, which is exact: every pair that is similar enough shares one.
 """
 
 from __future__ import annotations
@@ -33,8 +38,15 @@ SIMILARITY = 0.8
 # At a similarity of 0.8 a pair shares one band of these at least with probability 0.9992.
 BANDS, ROWS = 10, 3
 
+# Rounds that meet up to 15 members of a bucket, before the texts left go by their rarest runs.
+BUCKET_ROUNDS = 4
+
+# Only runs in a larger share of all documents weigh less than others. A family of copies may make up that
+# share itself; were its text to weigh less than the edits in each copy, the copies would no longer be alike.
+COMMON = 1 / 3
+
 # Document frequencies are counted by the low bits of a run's hash. Runs that share a cell add up,
-# about one in 400 documents for texts of 600 words, so rarer runs all weigh alike, at any corpus size.
+# about one in 400 documents for texts of 600 words, far below ``COMMON`` at any corpus size.
 CELLS = 1 << 18
 BLOCK = 1 << 12
 
@@ -107,17 +119,22 @@ def damped(counts: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0)
 
 
-def weighted_jaccard(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> float:
+def idf(frequency: np.ndarray, elements: np.ndarray) -> np.ndarray:
+    """The inverse document frequency of runs, the same for all found in ``COMMON`` of the documents or less."""
+    return np.log1p(1 / np.maximum(frequency[elements % CELLS], COMMON))
+
+
+def weighted_jaccard(a: np.ndarray, b: np.ndarray, frequency: np.ndarray) -> float:
     """The weighted Jaccard similarity of two sorted arrays of run hashes."""
     elements, inverse = np.unique(np.concatenate([a, b]), return_inverse=True)
     in_a = damped(np.bincount(inverse[: len(a)], minlength=len(elements)))
     in_b = damped(np.bincount(inverse[len(a) :], minlength=len(elements)))
-    w = weights[elements % CELLS]
+    w = idf(frequency, elements)
     return float((w * np.minimum(in_a, in_b)).sum() / (w * np.maximum(in_a, in_b)).sum())
 
 
-def run_weights(texts: DataFrame) -> np.ndarray:
-    """The inverse document frequency of each cell of run hashes, counted over all of ``texts`` (column text).
+def run_frequencies(texts: DataFrame) -> np.ndarray:
+    """The share of documents that each cell of run hashes occurs in, counted over all of ``texts`` (column text).
 
     Every task counts into ``CELLS`` cells, and blocks of cells are added up across tasks.
     """
@@ -142,12 +159,12 @@ def run_weights(texts: DataFrame) -> np.ndarray:
     schema = "block int, cells binary, n long"
     rows = texts.select("text").mapInPandas(count, schema).groupBy("block").applyInPandas(add, schema).collect()
     if not rows:
-        return np.ones(CELLS, np.float32)
+        return np.zeros(CELLS, np.float32)
     cells = np.concatenate([np.frombuffer(r["cells"], np.int64) for r in sorted(rows, key=lambda r: r["block"])])
-    return np.log1p(rows[0]["n"] / np.maximum(cells, 1)).astype(np.float32)
+    return (cells / max(rows[0]["n"], 1)).astype(np.float32)
 
 
-def signatures(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+def signatures(docs: DataFrame, frequency: np.ndarray) -> DataFrame:
     """(key, digest, bands) of every document; no bands for a text without words."""
     kind = docs.schema["key"].dataType.simpleString()
 
@@ -157,20 +174,33 @@ def signatures(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             bands = []
             for text in frame["text"]:
                 elements, counts = np.unique(shingle_hashes(text), return_counts=True)
-                bands.append(sampler.bands(elements, damped(counts) * weights[elements % CELLS]) if len(elements) else None)
+                bands.append(sampler.bands(elements, damped(counts) * idf(frequency, elements)) if len(elements) else None)
             yield frame[["key", "digest"]].assign(bands=bands)
 
     read = docs.select("key", F.unhex(F.md5("text")).alias("digest"), "text")
     return read.mapInPandas(sign, f"key {kind}, digest binary, bands array<long>")
 
 
-def verified(pairs: DataFrame, vectors: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+def run_vectors(texts: DataFrame, frequency: np.ndarray) -> DataFrame:
+    """(key, runs, weight) of every text: its sorted run hashes in bytes, and the weight of the whole set."""
+
+    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            runs = [shingle_hashes(t) for t in frame["text"]]
+            sets = [np.unique(r, return_counts=True) for r in runs]
+            weight = [float((damped(n) * idf(frequency, e)).sum()) for e, n in sets]
+            yield pd.DataFrame({"key": frame["key"], "runs": [r.tobytes() for r in runs], "weight": weight})
+
+    return texts.mapInPandas(measure, f"key {texts.schema['key'].dataType.simpleString()}, runs binary, weight double")
+
+
+def verified(pairs: DataFrame, vectors: DataFrame, frequency: np.ndarray, similarity: float) -> DataFrame:
     """``pairs`` (columns a, b) with ``alike``: whether their weighted Jaccard similarity is high enough."""
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             alike = [
-                weighted_jaccard(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), weights) >= similarity
+                weighted_jaccard(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), frequency) >= similarity
                 for x, y in zip(frame["runs_a"], frame["runs_b"])
             ]
             yield frame[["a", "b"]].assign(alike=alike)
@@ -181,39 +211,81 @@ def verified(pairs: DataFrame, vectors: DataFrame, weights: np.ndarray, similari
     return both.select("a", "b", "runs_a", "runs_b").mapInPandas(compare, f"a {kind}, b {kind}, alike boolean")
 
 
-def similar_links(buckets: DataFrame, vectors: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
-    """Links (a, b) between similar texts of the same bucket; ``buckets`` has columns band and key.
+def with_centrality(banded: DataFrame) -> DataFrame:
+    """Buckets (column band) of two texts or more, with ``central``: how many texts each text meets in all."""
+    sizes = banded.groupBy("band").count().where("count > 1")
+    shared = stored(banded.join(sizes, "band"))
+    central = shared.groupBy("key").agg(F.sum("count").alias("central"))
+    return stored(shared.drop("count").join(central, "key"))
+
+
+def similar_links(
+    buckets: DataFrame,
+    open_: DataFrame,
+    vectors: DataFrame,
+    frequency: np.ndarray,
+    similarity: float,
+    rounds: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) of the ``open_`` texts to similar texts of the same bucket, and those still open.
 
     Round n compares every text still open in a bucket with the 2^n members
-    that come next in a fixed shuffled order, and closes it there once one is similar.
+    that come next in order of ``central``, and closes it there once one is
+    similar. Without ``rounds`` it ends when all have met their whole bucket.
     """
-    order = Window.partitionBy("band").orderBy("shuffled", "key")
-    buckets = buckets.withColumn("shuffled", F.xxhash64("key"))
+    order = Window.partitionBy("band").orderBy(F.desc("central"), "key")
     links = buckets.where(F.lit(False)).select(F.col("key").alias("a"), F.col("key").alias("b"))
-    open_, first = buckets, 1
-    while True:
+    n = 0
+    while rounds is None or n < rounds:
         leaders = (
             buckets.withColumn("n", F.row_number().over(order))
-            .where(F.col("n") < 2 * first)
-            .where(F.col("n") >= first)
-            .select("band", F.col("key").alias("leader"))
+            .where(F.col("n") < 2 ** (n + 1))
+            .where(F.col("n") >= 2**n)
+            .select("band", *(F.col(c).alias(f"leader_{c}") for c in ("key", "weight", "rest")))
+            .withColumnRenamed("leader_key", "leader")
         )
-        met = stored(open_.select("band", "key").join(leaders, "band"))
-        if met.isEmpty():
+        # Two texts share no more than what either has left from the bucket's run on.
+        most = F.least("rest", "leader_rest")
+        near = most >= (similarity - 1e-6) * (F.col("weight") + F.col("leader_weight") - most)
+        met = stored(open_.join(leaders, "band").where(near).select("band", "key", "leader"))
+        if open_.isEmpty():
             break
-        pairs = met.where("key != leader").select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b"))
-        compared = stored(verified(pairs.distinct(), vectors, weights, similarity))
-        alike = compared.where("alike").select("a", "b")
+        ends = {"a": F.least("key", "leader"), "b": F.greatest("key", "leader")}
+        pairs = met.where("key != leader").select(*(c.alias(name) for name, c in ends.items())).distinct()
+        alike = stored(verified(pairs, vectors, frequency, similarity)).where("alike").select("a", "b")
         links = links.unionByName(alike)
-        closed = (
-            met.withColumns({"a": F.least("key", "leader"), "b": F.greatest("key", "leader")})
-            .join(alike, ["a", "b"], "left_semi")
-            .select("band", "key")
-            .distinct()
-        )
-        open_ = stored(open_.select("band", "key").join(closed, ["band", "key"], "left_anti"))
-        first *= 2
-    return links.distinct()
+        closed = met.withColumns(ends).join(alike, ["a", "b"], "left_semi").select("band", "key").distinct()
+        # Who has met the last member of the bucket has met all.
+        full = buckets.groupBy("band").count().where(F.col("count") >= 2 ** (n + 1)).select("band")
+        open_ = stored(open_.join(full, "band", "left_semi").join(closed, ["band", "key"], "left_anti"))
+        n += 1
+    return links.distinct(), open_
+
+
+def rarest_runs(vectors: DataFrame, frequency: np.ndarray, similarity: float) -> DataFrame:
+    """(band, key, weight, rest): each text's rarest runs, as many as make up more than 1 - ``similarity`` of its weight.
+
+    All texts take their runs in the same order. Two that share none of these
+    runs share less than ``similarity`` of the weight of one of them, so every
+    similar pair meets in a bucket, and what many texts share comes last.
+    ``rest`` is the weight from the run on; at the first run that two texts
+    share, it is the most they can have in common.
+    """
+
+    def select(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for key, runs in zip(frame["key"], frame["runs"]):
+                elements, counts = np.unique(np.frombuffer(runs, np.uint32), return_counts=True)
+                order = np.lexsort((elements, frequency[elements % CELLS]))
+                total = np.cumsum((damped(counts) * idf(frequency, elements))[order])
+                size = np.searchsorted(total, (1 - similarity) * total[-1], side="right") + 1
+                rest = total[-1] - np.concatenate([[0], total[: size - 1]])
+                yield pd.DataFrame(
+                    {"band": elements[order[:size]].astype(np.int64), "key": key, "weight": total[-1], "rest": rest}
+                )
+
+    kind = vectors.schema["key"].dataType.simpleString()
+    return vectors.mapInPandas(select, f"band long, key {kind}, weight double, rest double")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -225,24 +297,28 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     key and 1 copy.
     """
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    weights = run_weights(docs)
-    signed = stored(signatures(docs, weights))
+    frequency = run_frequencies(docs)
+    signed = stored(signatures(docs, frequency))
     texts = signed.where(F.col("bands").isNotNull()).groupBy("digest").agg(
         F.min("key").alias("key"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("n")
     )
     texts = stored(texts)
     banded = texts.select(F.explode("bands").alias("band"), "key")
-    shared = banded.groupBy("band").count().where("count > 1").select("band")
-    buckets = stored(banded.join(shared, "band", "left_semi"))
-
-    def as_runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"key": frame["key"], "runs": [shingle_hashes(t).tobytes() for t in frame["text"]]})
-
-    kind = docs.schema["key"].dataType.simpleString()
-    candidates = docs.join(buckets.select("key").distinct(), "key", "left_semi")
-    vectors = stored(candidates.mapInPandas(as_runs, f"key {kind}, runs binary"))
-    groups = connected_components(similar_links(buckets, vectors, weights, similarity))
+    shared = banded.groupBy("band").count().where("count > 1")
+    candidates = docs.join(banded.join(shared, "band", "left_semi").select("key").distinct(), "key", "left_semi")
+    vectors = stored(run_vectors(candidates, frequency))
+    weight = vectors.select("key", "weight", F.col("weight").alias("rest"))
+    buckets = with_centrality(banded.join(weight, "key"))
+
+    links, left = similar_links(buckets, buckets.drop("central"), vectors, frequency, similarity, BUCKET_ROUNDS)
+    links = stored(links)
+    linked = links.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    left = stored(left.join(linked, "key", "left_anti"))
+    around = buckets.join(left.select("band").distinct(), "band", "left_semi").select("key").distinct()
+    rare = with_centrality(rarest_runs(vectors.join(around, "key", "left_semi"), frequency, similarity))
+    seeking = rare.drop("central").join(left.select("key").distinct(), "key", "left_semi")
+    more, _ = similar_links(rare, stored(seeking), vectors, frequency, similarity)
+    groups = connected_components(links.unionByName(more))
     placed = texts.join(groups, texts["key"] == groups["node"], "left").select(
         "digest", "n", F.coalesce("component", "key").alias("group")
     )
