@@ -86,6 +86,11 @@ def string_groups(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
 def later_strings(frame: pd.DataFrame, length: int = LENGTH) -> pd.DataFrame:
     """(key, version, start, stop) of the stretches that later copies cover in the regions of one shard."""
     frame = frame.sort_values(["key", "version", "start"], na_position="first", ignore_index=True)
+    # A region equal to an earlier one is covered as a whole; only different regions need their suffixes sorted.
+    copy = frame.duplicated("data")
+    copies = frame.loc[copy, ["key", "version", "start"]]
+    copies = copies.assign(stop=copies["start"] + frame.loc[copy, "data"].str.len())
+    frame = frame[~copy].reset_index(drop=True)
     sizes = frame["data"].str.len().to_numpy()
     data = np.frombuffer(b"".join(frame["data"]), np.uint8)
     begins = np.cumsum(sizes) - sizes
@@ -99,14 +104,14 @@ def later_strings(frame: pd.DataFrame, length: int = LENGTH) -> pd.DataFrame:
     later[first] = False
     found = places[later]
     if not len(found):
-        return pd.DataFrame({c: [] for c in ("key", "version", "start", "stop")})
+        return copies
     region = np.searchsorted(begins, found, side="right") - 1
     new = np.concatenate([[True], (np.diff(found) != 1) | (np.diff(region) != 0)])
     heads = np.flatnonzero(new)
     tails = np.append(heads[1:], len(found)) - 1
     out = frame.loc[region[heads], ["key", "version"]].reset_index(drop=True)
     offset = frame["start"].to_numpy()[region[heads]] - begins[region[heads]]
-    return out.assign(start=found[heads] + offset, stop=found[tails] + offset + length)
+    return pd.concat([copies, out.assign(start=found[heads] + offset, stop=found[tails] + offset + length)])
 
 
 def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -127,10 +132,13 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for key, version, text, found in zip(frame["key"], frame["version"], frame["text"], frame["found"]):
-                raw = text.encode()
-                rows = [(r["name"], r["start"], raw[r["start"] : r["stop"]]) for r in found]
-                yield pd.DataFrame(rows, columns=["name", "start", "data"]).assign(key=key, version=version)
+            for rows in (frame.iloc[i : i + 200] for i in range(0, len(frame), 200)):
+                pieces = [
+                    (r["name"], r["start"], raw[r["start"] : r["stop"]], key, version)
+                    for key, version, raw, found in zip(rows["key"], rows["version"], rows["text"].map(str.encode), rows["found"])
+                    for r in found
+                ]
+                yield pd.DataFrame(pieces, columns=["name", "start", "data", "key", "version"])
 
     names = docs.select("text").mapInPandas(name, "name long")
     repeated = stored(names.groupBy("name").count().where("count > 1").select("name"))
