@@ -23,9 +23,9 @@ INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
 
 # A decimal integer: optional sign, digits, nothing else.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Characters removed by a Java-style trim: U+0000 to U+0020.
 _TRIM_CHARS = "".join(chr(code) for code in range(0x21))
@@ -39,7 +39,7 @@ def java_trim(c: Column) -> Column:
 def split_fields(c: Column, separator: str) -> Column:
     """Split ``c`` on a literal one-character ``separator``, dropping trailing empty fields."""
     quoted = re.escape(separator)
-    return F.split(F.regexp_replace(c, quoted + "+$", ""), quoted)
+    return F.split(F.regexp_replace(c, quoted + r"+\z", ""), quoted)
 
 
 def field(fields: Column, index: int) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pickwise import schemas
-from pickwise.session import new_work_dir, path_exists
+from pickwise.session import new_work_dir, path_exists, table_complete
 from pickwise.sources import lines as L
 from pickwise.sources.tables import read_source, read_table, write_clustered
 
@@ -95,7 +95,8 @@ def initial_load(spark: SparkSession, root: str, warehouse: str | None = None) -
     )
 
     def write_ratings(df: DataFrame) -> None:
-        write_clustered(df, f"{wh}/Rating", ["userId", "productId", "timestamp"])
+        base = df.withColumn("load", F.lit(BASE_LOAD))
+        write_clustered(base, f"{wh}/Rating", ["userId", "productId", "timestamp"], partition_by=["load"])
         write_clustered(df, f"{wh}/Rating_by_product", ["productId", "userId", "timestamp"])
 
     _load_source(
@@ -145,8 +146,8 @@ def rating_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def ensure_rating_table(spark: SparkSession, table_path: str, base: DataFrame) -> None:
-    """Create the Rating table from ``base`` as its ``load=base`` partition if it does not exist yet."""
-    if path_exists(spark, table_path):
+    """Create the Rating table from ``base`` as its ``load=base`` partition unless a finished write left one."""
+    if table_complete(spark, table_path) or table_complete(spark, f"{table_path}/load={BASE_LOAD}"):
         return
     base.select("userId", "productId", "score", "timestamp").write.mode("overwrite").parquet(
         f"{table_path}/load={BASE_LOAD}"

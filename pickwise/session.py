@@ -88,6 +88,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def table_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write of the table at ``path`` has finished; one that was stopped leaves files but no success marker."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 

@@ -107,7 +107,7 @@ def _account_fields(lines: DataFrame) -> DataFrame:
         F.size(f).alias("_n"),
         int32_or_null(field(f, 0)).alias("userId"),
         java_trim(field(f, 1)).alias("username"),
-        field(f, 2).alias("password"),
+        java_trim(field(f, 2)).alias("password"),
     )
 
 

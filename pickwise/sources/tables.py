@@ -46,6 +46,7 @@ def write_clustered(
     sort_keys: list[str] | None = None,
     partitions: int | None = None,
     fmt: str = "parquet",
+    partition_by: list[str] | None = None,
 ) -> None:
     """Replace the table at ``path`` with rows range-partitioned by ``keys``.
 
@@ -65,7 +66,7 @@ def write_clustered(
     clustered = df.repartitionByRange(n, *[F.col(k) for k in keys]).sortWithinPartitions(
         *(sort_keys or keys)
     )
-    clustered.write.format(fmt).mode("overwrite").save(path)
+    clustered.write.format(fmt).mode("overwrite").partitionBy(*(partition_by or [])).save(path)
 
 
 # --- committed snapshots --------------------------------------------------------------------------

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pickwise.functions.time import month_of
 from pickwise.operators import stats
-from pickwise.session import new_work_dir, path_exists
+from pickwise.session import new_work_dir, path_exists, table_complete
 from pickwise.sources.messages import bad_rating_messages, message_archive_stream, parse_rating_messages
 from pickwise.sources.tables import overwrite_table, read_source, read_table
 from pickwise.streaming import runner
@@ -71,7 +71,7 @@ def run_hot_products(
 ) -> list[StreamingQuery]:
     """Start the live monthly counts over ``ratings`` plus the streaming ``messages``."""
     spark = messages.sparkSession
-    if not path_exists(spark, f"{out_dir}/base"):
+    if not table_complete(spark, f"{out_dir}/base"):
         overwrite_table(stats.monthly_hot_products(ratings), f"{out_dir}/base")
     events = parse_rating_messages(messages)
     running = (
@@ -137,7 +137,7 @@ def run_average_ratings(
 ) -> list[StreamingQuery]:
     """Start the live mean scores over ``ratings`` plus the streaming ``messages``."""
     spark = messages.sparkSession
-    if not path_exists(spark, f"{out_dir}/base"):
+    if not table_complete(spark, f"{out_dir}/base"):
         overwrite_table(_sums(ratings.select("productId", "score")), f"{out_dir}/base")
     events = parse_rating_messages(messages).select(F.col("productId").cast("bigint").alias("productId"), "score")
     q = runner.start(

@@ -43,7 +43,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pickwise import schemas
 from pickwise.operators import online
 from pickwise.operators.similarity import ranked_edges
-from pickwise.session import new_work_dir, path_exists, sized_broadcast
+from pickwise.session import new_work_dir, path_exists, sized_broadcast, table_complete
 from pickwise.sources.history import parsed_history
 from pickwise.sources.messages import bad_rating_messages, event_rows, message_archive_stream
 from pickwise.sources.tables import (
@@ -196,11 +196,11 @@ def run_online(
     spark = messages.sparkSession
     log = f"{out_dir}/log"
     edges_path = f"{out_dir}/_edges"
-    if not path_exists(spark, edges_path):
-        overwrite_table(ranked_edges(product_similars), edges_path)
+    # Written at every start, so that a restart uses the similarity lists of the latest model run.
+    overwrite_table(ranked_edges(product_similars), edges_path)
     buckets = user_bucket_count(ratings)
     state_dir = f"{out_dir}/_by_user_bucket/buckets={buckets}"
-    if not path_exists(spark, f"{state_dir}/history"):
+    if not table_complete(spark, f"{state_dir}/history"):
         write_user_buckets(ratings, f"{state_dir}/ratings", buckets)
         write_user_buckets(parsed_history(history_lists), f"{state_dir}/history", buckets, sort_keys=["userId"])
     edges = read_table(spark, edges_path)

@@ -8,6 +8,7 @@ import os
 import pyarrow.parquet as pq
 
 from pickwise import schemas
+from pickwise.functions.text import int32_or_null
 from pickwise.plans import load_job
 from pickwise.sources import lines as L
 from pickwise.sources.history import parse_recent_history
@@ -143,10 +144,32 @@ def test_initial_load_writes_exactly_the_parsed_rows(spark, scratch, odd_dir):
         "file_name", "line_no"
     )
     for name, want in (("Product", products), ("Rating", ratings), ("User", users)):
-        got = spark.read.parquet(os.path.join(scratch, name))
+        path = os.path.join(scratch, name)
+        got = load_job.rating_table(spark, path) if name == "Rating" else spark.read.parquet(path)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
         assert report[name][0] == want.count()
     by_product = spark.read.parquet(os.path.join(scratch, "Rating_by_product"))
     assert by_product.exceptAll(ratings).count() == 0 and ratings.exceptAll(by_product).count() == 0
     rejected = spark.read.parquet(os.path.join(scratch, "_rejected"))
     assert rejected.count() == sum(v[1] for v in report.values())
+
+
+def test_a_line_end_makes_a_number_invalid(spark):
+    values = spark.createDataFrame([("5",), ("5\n",), ("5\r",), ("+5",)], "v string")
+    assert [r[0] for r in values.select(int32_or_null(values["v"])).collect()] == [5, None, None, 5]
+
+
+def test_ingest_after_a_stopped_first_copy_and_after_an_initial_load(spark, sf0001, scratch):
+    ratings = spark.read.parquet(f"{sf0001}/ratings.parquet")
+    stopped = f"{scratch}/stopped"
+    ratings.limit(5).write.parquet(f"{stopped}/load=base")
+    os.remove(f"{stopped}/load=base/_SUCCESS")
+    load_job.ensure_rating_table(spark, stopped, ratings)
+    assert load_job.rating_table(spark, stopped).count() == ratings.count()
+
+    load_job.initial_load(spark, sf0001, f"{scratch}/wh")
+    first = load_job.rating_table(spark, f"{scratch}/wh/Rating").count()
+    line = spark.createDataFrame([("new.txt", 1, "1 2 3.5 1654041600")], "file_name string, line_no int, line string")
+    load_job.ensure_rating_table(spark, f"{scratch}/wh/Rating", ratings)
+    load_job.ingest_rating_files(spark, line, f"{scratch}/wh/Rating", f"{scratch}/wh/_ingest")
+    assert load_job.rating_table(spark, f"{scratch}/wh/Rating").count() == first + 1
