@@ -21,14 +21,14 @@ from pickwise.session import new_work_dir
 
 DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
 
-# Mean probability that a document's likeliest language must have; prose of one language is far above it.
-LEAST_SCORE = 0.4
-
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that the labelled ones are in; missing labels are filled in."""
+    """Documents with a language, missing labels filled in; what is null or has no letter goes.
+
+    A low score alone rejects nothing: prose with long tables or codes in it has one too.
+    """
     found = identify(docs.select(*DOCUMENT), fit(docs, F.lit(True)))
-    kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
+    kept = found.where(F.col("lang_pred") != UNDETERMINED)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT)
 
 
