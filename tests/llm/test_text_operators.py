@@ -108,9 +108,10 @@ def test_byte_dedup_equals_brute_force(spark, odd_texts):
                 covered[i : i + 100] = b"\1" * 100
             seen.add(raw[i : i + 100])
         want[d] = bytes(x for x, c in zip(raw, covered) if not c)
-    found = suffix_dedup.remove_repeated(table(spark, texts)).collect()
-    assert {r["doc_id"]: bytes(r["kept"]) for r in found} == want
-    assert all(r["n_bytes"] - r["n_removed"] == len(want[r["doc_id"]]) for r in found)
+    for wide in (suffix_dedup.WIDE, 1):
+        found = suffix_dedup.remove_repeated(table(spark, texts), wide=wide).collect()
+        assert {r["doc_id"]: bytes(r["kept"]) for r in found} == want
+        assert all(r["n_bytes"] - r["n_removed"] == len(want[r["doc_id"]]) for r in found)
     assert suffix_dedup.remove_repeated(table(spark, texts).limit(0)).count() == 0
 
 
