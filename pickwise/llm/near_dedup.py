@@ -10,7 +10,7 @@ candidates, and candidates are compared exactly.
 
 Equal texts are one text from the start. In a band's bucket of texts nobody
 is compared with everybody: all are compared with one member, those that are
-not like it with two more, then four, and so on, until a text has found a
+not like it with three more, then twelve, and so on, until a text has found a
 similar one or has met the whole bucket. The members met first are those that
 share buckets with the most texts: the original that thousands of copies were
 edited from is like each of them, while two copies need not be alike.
@@ -38,8 +38,8 @@ SIMILARITY = 0.8
 # At a similarity of 0.8 a pair shares one band of these at least with probability 0.9992.
 BANDS, ROWS = 10, 3
 
-# Rounds that meet up to 15 members of a bucket, before the texts left go by their rarest runs.
-BUCKET_ROUNDS = 4
+# Rounds that meet up to 16 members of a bucket, before the texts left go by their rarest runs.
+BUCKET_ROUNDS = 3
 
 # Only runs in a larger share of all documents weigh less than others. A family of copies may make up that
 # share itself; were its text to weigh less than the edits in each copy, the copies would no longer be alike.
@@ -229,18 +229,17 @@ def similar_links(
 ) -> tuple[DataFrame, DataFrame]:
     """Links (a, b) of the ``open_`` texts to similar texts of the same bucket, and those still open.
 
-    Round n compares every text still open in a bucket with the 2^n members
-    that come next in order of ``central``, and closes it there once one is
-    similar. Without ``rounds`` it ends when all have met their whole bucket.
+    Round n takes every text still open in a bucket up to the 4^n-th member
+    in order of ``central``, and closes it there once one is similar. Without ``rounds`` it ends when all have met their whole bucket.
     """
     order = Window.partitionBy("band").orderBy(F.desc("central"), "key")
     links = buckets.where(F.lit(False)).select(F.col("key").alias("a"), F.col("key").alias("b"))
     n = 0
-    while rounds is None or n < rounds:
+    while (rounds is None or n < rounds) and not open_.isEmpty():
         leaders = (
             buckets.withColumn("n", F.row_number().over(order))
-            .where(F.col("n") < 2 ** (n + 1))
-            .where(F.col("n") >= 2**n)
+            .where(F.col("n") <= 4**n)
+            .where(F.col("n") > (4 ** (n - 1) if n else 0))
             .select("band", *(F.col(c).alias(f"leader_{c}") for c in ("key", "weight", "rest")))
             .withColumnRenamed("leader_key", "leader")
         )
@@ -248,15 +247,13 @@ def similar_links(
         most = F.least("rest", "leader_rest")
         near = most >= (similarity - 1e-6) * (F.col("weight") + F.col("leader_weight") - most)
         met = stored(open_.join(leaders, "band").where(near).select("band", "key", "leader"))
-        if open_.isEmpty():
-            break
         ends = {"a": F.least("key", "leader"), "b": F.greatest("key", "leader")}
         pairs = met.where("key != leader").select(*(c.alias(name) for name, c in ends.items())).distinct()
         alike = stored(verified(pairs, vectors, frequency, similarity)).where("alike").select("a", "b")
         links = links.unionByName(alike)
         closed = met.withColumns(ends).join(alike, ["a", "b"], "left_semi").select("band", "key").distinct()
         # Who has met the last member of the bucket has met all.
-        full = buckets.groupBy("band").count().where(F.col("count") >= 2 ** (n + 1)).select("band")
+        full = buckets.groupBy("band").count().where(F.col("count") > 4**n).select("band")
         open_ = stored(open_.join(full, "band", "left_semi").join(closed, ["band", "key"], "left_anti"))
         n += 1
     return links.distinct(), open_
