@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pickwise.llm.components import connected_components
-from pickwise.llm.tables import read_columns, stored
+from pickwise.llm.tables import read_columns, stored, stored_by
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -212,11 +212,11 @@ def verified(pairs: DataFrame, vectors: DataFrame, frequency: np.ndarray, simila
 
 
 def with_centrality(banded: DataFrame) -> DataFrame:
-    """Buckets (column band) of two texts or more, with ``central``: how many texts each text meets in all."""
-    sizes = banded.groupBy("band").count().where("count > 1")
+    """Buckets (column band) of two texts or more with their ``size``, and ``central``: how many texts each text meets in all."""
+    sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = stored(banded.join(sizes, "band"))
-    central = shared.groupBy("key").agg(F.sum("count").alias("central"))
-    return stored(shared.drop("count").join(central, "key"))
+    central = shared.groupBy("key").agg(F.sum("size").alias("central"))
+    return stored(shared.join(central, "key"))
 
 
 def similar_links(
@@ -253,8 +253,7 @@ def similar_links(
         links = links.unionByName(alike)
         closed = met.withColumns(ends).join(alike, ["a", "b"], "left_semi").select("band", "key").distinct()
         # Who has met the last member of the bucket has met all.
-        full = buckets.groupBy("band").count().where(F.col("count") > 4**n).select("band")
-        open_ = stored(open_.join(full, "band", "left_semi").join(closed, ["band", "key"], "left_anti"))
+        open_ = stored(open_.where(F.col("size") > 4**n).join(closed, ["band", "key"], "left_anti"))
         n += 1
     return links.distinct(), open_
 
@@ -303,7 +302,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     banded = texts.select(F.explode("bands").alias("band"), "key")
     shared = banded.groupBy("band").count().where("count > 1")
     candidates = docs.join(banded.join(shared, "band", "left_semi").select("key").distinct(), "key", "left_semi")
-    vectors = stored(run_vectors(candidates, frequency))
+    vectors = stored_by(run_vectors(candidates, frequency), "key")
     weight = vectors.select("key", "weight", F.col("weight").alias("rest"))
     buckets = with_centrality(banded.join(weight, "key"))
 
@@ -312,8 +311,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     linked = links.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     left = stored(left.join(linked, "key", "left_anti"))
     around = buckets.join(left.select("band").distinct(), "band", "left_semi").select("key").distinct()
-    rare = with_centrality(rarest_runs(vectors.join(around, "key", "left_semi"), frequency, similarity))
-    seeking = rare.drop("central").join(left.select("key").distinct(), "key", "left_semi")
+    seekers = left.select("key").distinct()
+    sought = stored(rarest_runs(vectors.join(seekers, "key", "left_semi"), frequency, similarity).select("band").distinct())
+    runs = rarest_runs(vectors.join(around, "key", "left_semi"), frequency, similarity)
+    rare = with_centrality(runs.join(sought, "band", "left_semi"))
+    seeking = rare.drop("central").join(seekers, "key", "left_semi")
     more, _ = similar_links(rare, stored(seeking), vectors, frequency, similarity)
     groups = connected_components(links.unionByName(more))
     placed = texts.join(groups, texts["key"] == groups["node"], "left").select(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pickwise.session import checkpoint_root
+from pickwise.session import checkpoint_root, new_work_dir
 
 
 def read_columns(spark: SparkSession, root: str, table: str, *columns: str) -> DataFrame:
@@ -21,3 +23,18 @@ def stored(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_by(df: DataFrame, column: str) -> DataFrame:
+    """``df`` computed once and kept in buckets of ``column``: joins on it do not shuffle these rows again.
+
+    The files lie in a new work folder; the table name that Spark needs to write buckets is given up at once.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"stored_{uuid4().hex}"
+    writer = df.repartition(buckets, column).write.format("parquet").bucketBy(buckets, column).sortBy(column)
+    writer.option("path", f"{new_work_dir(spark, 'buckets')}/rows").saveAsTable(name)
+    kept = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return kept
