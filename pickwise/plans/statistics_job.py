@@ -13,6 +13,7 @@ from pickwise import schemas
 from pickwise.functions.time import register_month_function, register_sql
 from pickwise.operators import stats
 from pickwise.session import new_work_dir
+from pickwise.sources.lines import load_products
 from pickwise.sources.tables import overwrite_table, read_source, read_table
 
 UTC8 = "+08:00"
@@ -33,6 +34,12 @@ def average_ratings(spark: SparkSession, root: str) -> DataFrame:
     return stats.average_ratings(read_source(spark, root, "ratings"))
 
 
+def category_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings and mean score per product category and UTC month: category, time, count, avg."""
+    products = load_products(read_source(spark, root, "catalog_lines"))
+    return stats.category_statistics(read_source(spark, root, "ratings"), products)
+
+
 def ratings_with_month(spark: SparkSession, root: str) -> DataFrame:
     """Each rating's productId, score and UTC month, through the SQL month function."""
     fn = register_sql(spark, read_source(spark, root, "ratings"))
@@ -40,15 +47,22 @@ def ratings_with_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_statistics(ratings: DataFrame, out_dir: str, tz: str = "UTC") -> dict[str, str]:
-    """Overwrite RecentlyHotProducts and AverageRateProducts under ``out_dir``; return their paths."""
+    """Overwrite RecentlyHotProducts and AverageRateProducts under ``out_dir``; return their paths.
+
+    Both come from one pass over the ratings.
+    """
     paths = {
         "RecentlyHotProducts": f"{out_dir}/RecentlyHotProducts",
         "AverageRateProducts": f"{out_dir}/AverageRateProducts",
     }
-    hot = stats.sorted_hot_products(stats.monthly_hot_products(ratings, tz))
-    overwrite_table(hot.select("productId", "count", "time"), paths["RecentlyHotProducts"])
-    avg = stats.sorted_averages(stats.average_ratings(ratings))
-    overwrite_table(avg, paths["AverageRateProducts"])
+    sums = stats.monthly_sums(ratings, tz).persist()
+    try:
+        hot = stats.sorted_hot_products(sums.select("productId", "count", "time"))
+        overwrite_table(hot, paths["RecentlyHotProducts"])
+        avg = stats.sorted_averages(sums.groupBy("productId").agg(stats.mean_score().alias("avg")))
+        overwrite_table(avg, paths["AverageRateProducts"])
+    finally:
+        sums.unpersist()
     return paths
 
 

@@ -4,6 +4,8 @@ Each runs over views named after the stored tables and is used by the
 tests as an independent check of the Spark jobs.
 """
 
+from pickwise.sources.parsing_sql import LOAD_PRODUCTS_SQL
+
 # Ratings per product and UTC month.
 MONTHLY_HOT_PRODUCTS_SQL = """
 SELECT productId, count(*) AS count,
@@ -40,3 +42,17 @@ UNION ALL
 SELECT 'AverageRateProducts', productId, CAST(NULL AS INTEGER), CAST(NULL AS BIGINT), avg
 FROM ({AVERAGE_RATINGS_SQL})
 """
+
+# Ratings and mean score per category and UTC month.
+CATEGORY_STATISTICS_SQL = f"""
+WITH labels AS (
+    SELECT DISTINCT productId, category FROM (
+        SELECT productId, regexp_replace(unnest(string_split(categories, '|')), '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS category
+        FROM ({LOAD_PRODUCTS_SQL})
+    ) WHERE category != ''
+)
+SELECT category, CAST(strftime(make_timestamp(timestamp * 1000000), '%Y%m') AS INTEGER) AS time,
+       count(*) AS count, avg(score) AS avg
+FROM ratings LEFT JOIN labels USING (productId)
+GROUP BY ALL
+"""

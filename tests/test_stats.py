@@ -16,6 +16,7 @@ QUERIES = [
     (sj.average_ratings, sql.AVERAGE_RATINGS_SQL),
     (sj.ratings_with_month, sql.RATINGS_WITH_MONTH_SQL),
     (sj.static_statistics, sql.STATIC_STATISTICS_SQL),
+    (sj.category_statistics, sql.CATEGORY_STATISTICS_SQL),
 ]
 
 
@@ -90,3 +91,10 @@ def test_region_zone_months_match_zoneinfo(spark):
         got = [r[0] for r in df.select(month_of(df.ts, tz)).collect()]
         want = [int(dt.datetime.fromtimestamp(s, ZoneInfo(tz)).strftime("%Y%m")) for s in seconds]
         assert got == want, tz
+
+
+def test_categories_are_trimmed_and_counted_once(spark):
+    ratings = spark.createDataFrame([(1, 4.0, 0), (1, None, 0), (2, 1.0, 0), (3, None, 0)], "productId int, score double, timestamp long")
+    products = spark.createDataFrame([(1, " a |b||a"), (1, "b"), (2, " | "), (9, "c")], "productId int, categories string")
+    found = {(r["category"], r["time"]): (r["count"], r["avg"]) for r in stats.category_statistics(ratings, products).collect()}
+    assert found == {("a", 197001): (2, 4.0), ("b", 197001): (2, 4.0), (None, 197001): (2, 1.0)}
