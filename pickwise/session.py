@@ -1,4 +1,4 @@
-"""Session helpers: building a session, locating shared storage, sized joins.
+"""Session helpers: building a session, locating shared storage.
 
 Jobs that write intermediate or final tables put them under the folder the
 cluster names in ``spark.checkpoint.dir``, which must be shared storage
@@ -13,11 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Sides of a join up to this many rows are broadcast; larger ones shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 # Settings the jobs are written for; keyword arguments of ``build_session``
 # override them.
@@ -93,16 +88,6 @@ def table_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The row count is measured, not assumed, so a side that grows with the
-    data falls back to a shuffle join instead of exhausting executor memory.
-    Call it on a side that is cheap to count, or cache it first.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def source_path(root: str, name: str) -> str:
     """Path of the stored table ``name`` in a folder of Parquet tables."""
     return os.path.join(root, f"{name}.parquet") if "://" not in root else f"{root}/{name}.parquet"

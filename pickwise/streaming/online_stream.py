@@ -43,7 +43,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pickwise import schemas
 from pickwise.operators import online
 from pickwise.operators.similarity import ranked_edges
-from pickwise.session import new_work_dir, path_exists, sized_broadcast, table_complete
+from pickwise.session import new_work_dir, path_exists, table_complete
 from pickwise.sources.history import parsed_history
 from pickwise.sources.messages import bad_rating_messages, event_rows, message_archive_stream
 from pickwise.sources.tables import (
@@ -135,7 +135,7 @@ def score_users(
         held.append(df.persist(StorageLevel.MEMORY_AND_DISK))
         return held[-1]
 
-    users = sized_broadcast(updates.select("userId"), online.EVENT_USERS_BROADCAST_ROWS)
+    users = updates.select("userId")
     recent = updates.select("userId", F.explode("recent").alias("e")).select("userId", "e.*")
     stored = rows_of_users(spark, f"{state_dir}/ratings", users, schemas.RATINGS, buckets)
     rated = hold(

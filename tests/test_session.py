@@ -1,18 +1,8 @@
-"""Session helpers: measured broadcasts and work folders."""
+"""Session helpers: work folders."""
 
 from __future__ import annotations
 
-from pickwise.session import checkpoint_root, new_work_dir, sized_broadcast
-
-
-def _broadcasts(df) -> bool:
-    return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-
-
-def test_sized_broadcast_only_marks_sides_within_the_bound(spark):
-    small = spark.range(10)
-    assert _broadcasts(sized_broadcast(small, max_rows=10))
-    assert not _broadcasts(sized_broadcast(small, max_rows=9))
+from pickwise.session import checkpoint_root, new_work_dir
 
 
 def test_work_folders_are_fresh_and_under_the_checkpoint_root(spark):
