@@ -2,14 +2,8 @@
 
 ``initial_load`` replaces all three tables from the text sources;
 ``incremental_rating_ingest`` appends newly dropped rating files to the
-Rating table exactly once per file, across reruns and restarts.
-
-Rating table layout. The table is a Parquet folder partitioned by
-``load``: ``load=base`` holds the rows it started from and every ingested
-file gets its own ``load=<file id>`` partition. A file's partition is
-written with dynamic partition overwrite before the file is entered in the
-ledger, so a run that stops between the two steps rewrites the same
-partition on the next run instead of adding its rows twice.
+Rating table exactly once per file, across reruns and restarts. Both write
+the versioned Rating table of ``sources.rating_table``.
 """
 
 from __future__ import annotations
@@ -17,25 +11,13 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pickwise import schemas
-from pickwise.session import new_work_dir, path_exists, table_complete
+from pickwise.session import new_work_dir
 from pickwise.sources import lines as L
+from pickwise.sources import rating_table as R
 from pickwise.sources.tables import read_source, read_table, write_clustered
 
-BASE_LOAD = "base"
-
-LEDGER_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("lines", T.LongType()),
-        T.StructField("loaded", T.LongType()),
-        T.StructField("rejected", T.LongType()),
-    ]
-)
-
-
 def load_products(spark: SparkSession, root: str) -> DataFrame:
     """Typed product rows of the valid catalog lines."""
     return L.load_products(read_source(spark, root, "catalog_lines"))
@@ -81,7 +63,8 @@ def initial_load(spark: SparkSession, root: str, warehouse: str | None = None) -
     Output columns: table_name, rows_written, lines_rejected. Product is
     clustered by productId, User by userId; Rating is written twice, clustered
     by userId and by productId, for lookups on either key. Rejected lines are
-    set aside under ``_rejected`` with source, file name and line number.
+    set aside with file name and line number: those of ratings in the Rating
+    table's versions, the others under ``_rejected``.
     """
     wh = warehouse or new_work_dir(spark, "warehouse")
     rejected_path = f"{wh}/_rejected"
@@ -94,18 +77,8 @@ def initial_load(spark: SparkSession, root: str, warehouse: str | None = None) -
         lambda df: write_clustered(df, f"{wh}/Product", ["productId", "name"]),
     )
 
-    def write_ratings(df: DataFrame) -> None:
-        base = df.withColumn("load", F.lit(BASE_LOAD))
-        write_clustered(base, f"{wh}/Rating", ["userId", "productId", "timestamp"], partition_by=["load"])
-        write_clustered(df, f"{wh}/Rating_by_product", ["productId", "userId", "timestamp"])
-
-    _load_source(
-        L.checked_ratings(read_source(spark, root, "rating_drops")),
-        ["userId", "productId", "score", "timestamp"],
-        "ratings",
-        rejected_path,
-        write_ratings,
-    )
+    R.replace_from_lines(spark, read_source(spark, root, "rating_drops"), f"{wh}/Rating")
+    write_clustered(R.ratings(spark, f"{wh}/Rating"), f"{wh}/Rating_by_product", ["productId", "userId", "timestamp"])
     _load_source(
         L.checked_accounts(read_source(spark, root, "account_lines")),
         ["userId", "username", "password"],
@@ -116,107 +89,30 @@ def initial_load(spark: SparkSession, root: str, warehouse: str | None = None) -
 
     written = [
         ("Product", read_table(spark, f"{wh}/Product", schemas.PRODUCT).count()),
-        ("Rating", spark.read.parquet(f"{wh}/Rating").count()),
+        ("Rating", R.ratings(spark, f"{wh}/Rating").count()),
         ("User", read_table(spark, f"{wh}/User", schemas.USER).count()),
     ]
     rejected = {
         r["source"]: r["n"]
         for r in spark.read.parquet(rejected_path).groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()
     }
+    rejected["ratings"] = R.rejected_lines(spark, f"{wh}/Rating").count()
     source_of = {"Product": "catalog", "Rating": "ratings", "User": "accounts"}
     report = [(name, n, rejected.get(source_of[name], 0)) for name, n in written]
     return spark.createDataFrame(report, "table_name string, rows_written bigint, lines_rejected bigint")
 
 
-# --- incremental ingest -------------------------------------------------------------------------
-
-
-def file_load_id(file_name):
-    """A stable partition value for one delivered file: a hash of its name."""
-    return F.substring(F.sha2(file_name, 256), 1, 24)
-
-
-def rating_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The Rating table (all loads) as userId, productId, score, timestamp."""
-    return (
-        spark.read.schema(schemas.with_field(schemas.RATINGS, "load", T.StringType()))
-        .parquet(table_path)
-        .select("userId", "productId", "score", "timestamp")
-    )
-
-
-def ensure_rating_table(spark: SparkSession, table_path: str, base: DataFrame) -> None:
-    """Create the Rating table from ``base`` as its ``load=base`` partition unless a finished write left one."""
-    if table_complete(spark, table_path) or table_complete(spark, f"{table_path}/load={BASE_LOAD}"):
-        return
-    base.select("userId", "productId", "score", "timestamp").write.mode("overwrite").parquet(
-        f"{table_path}/load={BASE_LOAD}"
-    )
-
-
-def ingest_rating_files(spark: SparkSession, drops: DataFrame, table_path: str, state_path: str) -> DataFrame:
-    """Append the valid lines of every file not yet loaded; return the per-file report.
-
-    ``state_path`` holds the ledger of loaded files and the rejected lines.
-    The report has one row per file of ``drops``: lines, loaded, rejected.
-    """
-    ledger_path = f"{state_path}/ledger"
-    done = (
-        spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).select("file_name")
-        if path_exists(spark, ledger_path)
-        else spark.createDataFrame([], "file_name string")
-    )
-    new = drops.join(done, "file_name", "left_anti").withColumn("load", file_load_id(F.col("file_name")))
-    parsed = new.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if parsed.limit(1).count():
-            valid = L.load_rating_lines(parsed).withColumn("load", file_load_id(F.col("file_name")))
-            (
-                valid.select(
-                    F.col("userId").cast("bigint").alias("userId"),
-                    F.col("productId").cast("bigint").alias("productId"),
-                    "score",
-                    "timestamp",
-                    "load",
-                )
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("load")
-                .parquet(table_path)
-            )
-            L.rejected_rating_lines(parsed).withColumn("load", file_load_id(F.col("file_name"))).write.mode(
-                "overwrite"
-            ).option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(f"{state_path}/rejected")
-            counts = (
-                L.rating_line_validity(parsed)
-                .groupBy("file_name")
-                .agg(
-                    F.count(F.lit(1)).alias("lines"),
-                    F.count_if("valid").alias("loaded"),
-                    F.count_if(~F.col("valid")).alias("rejected"),
-                )
-                .withColumn("load", file_load_id(F.col("file_name")))
-            )
-            counts.select("file_name", "lines", "loaded", "rejected", "load").write.mode("overwrite").option(
-                "partitionOverwriteMode", "dynamic"
-            ).partitionBy("load").parquet(ledger_path)
-    finally:
-        parsed.unpersist()
-    names = drops.select("file_name").distinct()
-    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
-    return ledger.join(names, "file_name", "left_semi").select("file_name", "lines", "loaded", "rejected")
-
-
 def incremental_rating_ingest(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Append newly dropped rating files to the Rating table, each file once; report per file.
 
     On the first run the Rating table starts from the stored ratings.
     Columns: file_name, lines, loaded, rejected.
     """
-    wh = warehouse or new_work_dir(spark, "warehouse")
-    table_path = f"{wh}/Rating"
-    ensure_rating_table(spark, table_path, read_source(spark, root, "ratings"))
-    return ingest_rating_files(spark, read_source(spark, root, "rating_drops"), table_path, f"{wh}/_ingest")
+    table = f"{warehouse or new_work_dir(spark, 'warehouse')}/Rating"
+    drops = read_source(spark, root, "rating_drops")
+    R.start(spark, read_source(spark, root, "ratings"), table)
+    R.add_files(spark, drops, table)
+    return R.loaded_files(spark, table).join(drops.select("file_name").distinct(), "file_name", "left_semi")
 
 
 def ratings_clustered_by_user(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

@@ -86,14 +86,16 @@ def rating_stream(
 
     With ``fmt='kafka'`` pass ``kafka.bootstrap.servers`` and ``subscribe``;
     reading starts at the latest offset unless ``startingOffsets`` says
-    otherwise. Any other format reads files that already hold the message
+    otherwise. Offsets repeat across the partitions of a topic, so there
+    ``msg_offset`` is offset x 10,000 + partition, which identifies a message
+    and grows with time in each partition. Any other format reads files that already hold the message
     columns, which is how a topic archive is replayed.
     """
     if fmt == "kafka":
         opts = {"startingOffsets": "latest", **options}
         raw = spark.readStream.format("kafka").options(**opts).load()
         return raw.select(
-            F.col("offset").alias("msg_offset"),
+            (F.col("offset") * 10_000 + F.col("partition")).alias("msg_offset"),
             F.col("partition").alias("msg_partition"),
             F.col("timestamp").alias("arrived_at"),
             F.col("value").cast("string").alias("value"),

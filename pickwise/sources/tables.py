@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pickwise import schemas
-from pickwise.session import source_path
+from pickwise.session import create_marker, folder_names, path_exists, source_path
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -39,22 +39,13 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", **options: s
     df.write.format(fmt).options(**options).mode("overwrite").save(path)
 
 
-def write_clustered(
-    df: DataFrame,
-    path: str,
-    keys: list[str],
-    sort_keys: list[str] | None = None,
-    partitions: int | None = None,
-    fmt: str = "parquet",
-    partition_by: list[str] | None = None,
-) -> None:
-    """Replace the table at ``path`` with rows range-partitioned by ``keys``.
+def clustered(df: DataFrame, keys: list[str], sort_keys: list[str] | None = None, partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned by ``keys`` and sorted by ``sort_keys`` (``keys`` by default), ready to be written.
 
     Every output file then covers a narrow range of ``keys``, so Parquet
-    min/max statistics let a filter on them skip most files. Inside each
-    file rows are sorted by ``sort_keys`` (``keys`` by default), which lets a
-    filter on a second key skip row groups as well. This is the lookup
-    layout that indexes give a document store.
+    min/max statistics let a filter on them skip most files, and a filter on a
+    second key skips row groups. This is the lookup layout that indexes give a
+    document store.
 
     Give a second key after the lookup key so that a single hot key is
     split over several files instead of landing in one task. The file
@@ -63,52 +54,54 @@ def write_clustered(
     parallelism so that small tables are still split into key ranges.
     """
     n = partitions or max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism, 1)
-    clustered = df.repartitionByRange(n, *[F.col(k) for k in keys]).sortWithinPartitions(
-        *(sort_keys or keys)
-    )
-    clustered.write.format(fmt).mode("overwrite").partitionBy(*(partition_by or [])).save(path)
+    return df.repartitionByRange(n, *[F.col(k) for k in keys]).sortWithinPartitions(*(sort_keys or keys))
+
 
+def write_clustered(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Replace the table at ``path`` with the rows of ``df``, clustered by ``keys``."""
+    clustered(df, keys).write.mode("overwrite").parquet(path)
 
-# --- committed snapshots --------------------------------------------------------------------------
+
+# --- committed versions ---------------------------------------------------------------------------
 #
 # A versioned table is a folder of numbered versions, ``version=<n>``, plus
 # a ``_commits`` folder holding one empty marker file per finished version.
-# Writers build a new version beside the old ones and commit it by creating
-# its marker; readers use committed versions only. A change is therefore
-# atomic for readers, and a writer that stops part way leaves only an
-# uncommitted folder that the next run writes over.
-
+# A version holds one or more parts (``rows`` and what belongs to them, such
+# as the names of the files they came from). It either adds to the versions
+# before it or, marked ``<n>-full``, replaces them. All parts become visible
+# with the marker, so a writer that stops part way changes nothing: its folder
+# is written over by the next run. One writer at a time may change a table.
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
+def current_versions(spark: SparkSession, root: str) -> list[int]:
+    """The committed versions that make up the table at ``root``: the newest full one and all after it."""
+    markers = [name.partition("-") for name in folder_names(spark, f"{root}/_commits")]
+    versions = sorted((int(number), kind == "full") for number, _, kind in markers if number.isdigit())
+    start = max((n for n, full in versions if full), default=0)
+    return [n for n, _ in versions if n >= start]
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers of the snapshot table at ``root``, oldest first."""
-    fs, hpath = _fs(spark, f"{root}/_commits")
-    if not fs.exists(hpath):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-    return sorted(int(n) for n in names if n.isdigit())
 
+def version_path(root: str, version: int) -> str:
+    """Folder of one version of a versioned table."""
+    return f"{root}/version={version}"
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    """The newest committed version, or None for an empty table."""
-    versions = committed_versions(spark, root)
-    return versions[-1] if versions else None
 
+def commit_version(spark: SparkSession, root: str, parts: dict[str, DataFrame], full: bool = False) -> None:
+    """Write ``parts`` as the next version of the table at ``root`` and publish them together.
 
-def version_path(root: str, version: int) -> str:
-    """Folder of one version of a snapshot table."""
-    return f"{root}/version={version}"
+    A ``full`` version replaces the table; readers keep seeing the old rows until it is complete.
+    """
+    version = max(current_versions(spark, root), default=-1) + 1
+    for name, df in parts.items():
+        df.write.mode("overwrite").parquet(f"{version_path(root, version)}/{name}")
+    create_marker(spark, f"{root}/_commits/{version}{'-full' if full else ''}")
 
 
-def commit_version(spark: SparkSession, root: str, version: int) -> None:
-    """Publish ``version`` by creating its commit marker."""
-    fs, hpath = _fs(spark, f"{root}/_commits/{version}")
-    fs.create(hpath, True).close()
+def read_versions(spark: SparkSession, root: str, schema: T.StructType, part: str = "rows") -> DataFrame:
+    """One part of the versioned table at ``root``, over all current versions that have it."""
+    paths = [f"{version_path(root, v)}/{part}" for v in current_versions(spark, root)]
+    paths = [p for p in paths if path_exists(spark, p)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 # --- user-bucketed layout --------------------------------------------------------------------------

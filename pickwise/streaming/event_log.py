@@ -9,6 +9,8 @@ as a rating table.
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pickwise import schemas
-from pickwise.session import new_work_dir, path_exists
+from pickwise.session import folder_names, new_work_dir, path_exists, table_complete
 from pickwise.sources.messages import bad_rating_messages, event_rows, message_archive_stream
 from pickwise.streaming import runner
 
@@ -41,6 +43,18 @@ def read_log(spark: SparkSession, log: str, upto: int | None = None) -> DataFram
     return df.where(F.col("batch_id") <= upto) if upto is not None else df
 
 
+def finished_batches(spark: SparkSession, log: str) -> list[int]:
+    """The batches of the log whose write has succeeded, up to the first that has not, oldest first."""
+    names = folder_names(spark, log)
+    batches = sorted(int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id="))
+    return list(takewhile(lambda n: table_complete(spark, runner.batch_folder(log, n)), batches))
+
+
+def read_batches(spark: SparkSession, log: str, batches: list[int]) -> DataFrame:
+    """The logged events of ``batches``."""
+    return spark.read.schema(schemas.EVENTS).parquet(*(runner.batch_folder(log, n) for n in batches))
+
+
 def log_events(
     messages: DataFrame,
     out_dir: str,

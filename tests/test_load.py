@@ -6,13 +6,16 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from pickwise import schemas
 from pickwise.functions.text import int32_or_null
 from pickwise.plans import load_job
 from pickwise.sources import lines as L
+from pickwise.sources import rating_table as R
 from pickwise.sources.history import parse_recent_history
 from pickwise.sources.messages import bad_rating_messages, parse_rating_messages
+from pickwise.sources.text_files import text_lines
 
 
 def _lines(spark, texts, file_name="f.txt"):
@@ -88,19 +91,18 @@ def test_messages_and_history(spark):
     assert rows == [(1, 0, 7, 4.5), (1, 1, 8, 2.0), (1, 4, 10, 1.0)]
 
 
-def test_incremental_ingest_loads_each_file_once(spark, scratch, odd_dir):
-    wh = os.path.join(scratch, "wh")
-    base = spark.createDataFrame([(1, 2, 3.0, 4), (1, 2, 3.0, 4)], schemas.RATINGS)
-    table = os.path.join(wh, "Rating")
-    load_job.ensure_rating_table(spark, table, base)
+def test_ingest_loads_each_file_once(spark, scratch):
+    table = os.path.join(scratch, "Rating")
+    R.start(spark, spark.createDataFrame([(1, 2, 3.0, 4), (1, 2, 3.0, 4)], schemas.RATINGS), table)
     drops = _lines(spark, ["1 7 4.5 100", "bad line", "2 8 1.0 200"], "in/a.txt").unionByName(
         _lines(spark, ["1 7 4.5 100"], "in/a-again.txt")
     )
-    report = {r["file_name"]: tuple(r)[1:] for r in load_job.ingest_rating_files(spark, drops, table, f"{wh}/_i").collect()}
-    assert report == {"in/a.txt": (3, 2, 1), "in/a-again.txt": (1, 1, 0)}
-    again = {r["file_name"]: tuple(r)[1:] for r in load_job.ingest_rating_files(spark, drops, table, f"{wh}/_i").collect()}
-    assert again == report
-    assert load_job.rating_table(spark, table).count() == 2 + 3
+    for _ in range(2):
+        R.add_files(spark, drops, table)
+        report = {r["file_name"]: tuple(r)[1:] for r in R.loaded_files(spark, table).collect()}
+        assert report == {"in/a.txt": (3, 2, 1), "in/a-again.txt": (1, 1, 0)}
+        assert R.ratings(spark, table).count() == 2 + 3
+        assert [r["line"] for r in R.rejected_lines(spark, table).collect()] == ["bad line"]
 
 
 def test_clustered_ratings_let_a_user_filter_skip_files(spark, scratch, sf001):
@@ -145,13 +147,14 @@ def test_initial_load_writes_exactly_the_parsed_rows(spark, scratch, odd_dir):
     )
     for name, want in (("Product", products), ("Rating", ratings), ("User", users)):
         path = os.path.join(scratch, name)
-        got = load_job.rating_table(spark, path) if name == "Rating" else spark.read.parquet(path)
+        got = R.ratings(spark, path) if name == "Rating" else spark.read.parquet(path)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
         assert report[name][0] == want.count()
     by_product = spark.read.parquet(os.path.join(scratch, "Rating_by_product"))
     assert by_product.exceptAll(ratings).count() == 0 and ratings.exceptAll(by_product).count() == 0
     rejected = spark.read.parquet(os.path.join(scratch, "_rejected"))
-    assert rejected.count() == sum(v[1] for v in report.values())
+    rejected_ratings = R.rejected_lines(spark, os.path.join(scratch, "Rating"))
+    assert rejected.count() + rejected_ratings.count() == sum(v[1] for v in report.values())
 
 
 def test_a_line_end_makes_a_number_invalid(spark):
@@ -159,17 +162,54 @@ def test_a_line_end_makes_a_number_invalid(spark):
     assert [r[0] for r in values.select(int32_or_null(values["v"])).collect()] == [5, None, None, 5]
 
 
-def test_ingest_after_a_stopped_first_copy_and_after_an_initial_load(spark, sf0001, scratch):
-    ratings = spark.read.parquet(f"{sf0001}/ratings.parquet")
-    stopped = f"{scratch}/stopped"
-    ratings.limit(5).write.parquet(f"{stopped}/load=base")
-    os.remove(f"{stopped}/load=base/_SUCCESS")
-    load_job.ensure_rating_table(spark, stopped, ratings)
-    assert load_job.rating_table(spark, stopped).count() == ratings.count()
-
-    load_job.initial_load(spark, sf0001, f"{scratch}/wh")
-    first = load_job.rating_table(spark, f"{scratch}/wh/Rating").count()
-    line = spark.createDataFrame([("new.txt", 1, "1 2 3.5 1654041600")], "file_name string, line_no int, line string")
-    load_job.ensure_rating_table(spark, f"{scratch}/wh/Rating", ratings)
-    load_job.ingest_rating_files(spark, line, f"{scratch}/wh/Rating", f"{scratch}/wh/_ingest")
-    assert load_job.rating_table(spark, f"{scratch}/wh/Rating").count() == first + 1
+def _append(spark, table, step):
+    """One of the ways by which ratings reach the table."""
+    if step == "file":
+        R.add_files(spark, _lines(spark, ["1 7 4.5 100", "bad"], "a.txt"), table)
+    elif step == "messages":
+        values = [(1, 0, None, "1|7|4.5|100"), (2, 0, None, "bad"), (3, 0, None, "1|7|4.5|100")]
+        R.add_messages(spark, spark.createDataFrame(values, schemas.RATING_MESSAGES), table)
+    else:
+        logged = [(3, 1, 7, 4.5, 100), (4, 2, 8, 1.0, 200), (4, 2, 8, 1.0, 200)]
+        R.add_logged(spark, spark.createDataFrame(logged, schemas.EVENTS), 0, table)
+
+
+@pytest.mark.parametrize("order", [("file", "messages", "log"), ("log", "messages", "file", "log", "file", "messages")])
+def test_all_writers_share_one_table_in_any_order(spark, sf0001, scratch, order):
+    load_job.initial_load(spark, sf0001, scratch)
+    table = f"{scratch}/Rating"
+    first = R.ratings(spark, table).count()
+    load_job.incremental_rating_ingest(spark, sf0001, scratch)
+    assert R.ratings(spark, table).count() == first  # its files were loaded from the start
+    for step in order:
+        _append(spark, table, step)
+    assert R.ratings(spark, table).count() == first + 1 + 3
+
+
+def test_a_stopped_write_changes_nothing(spark, scratch):
+    rows = spark.createDataFrame([(1, 2, 3.0, 4), (5, 6, 1.0, 7)], schemas.RATINGS)
+    table = f"{scratch}/Rating"
+    rows.limit(1).write.parquet(f"{table}/version=0/rows")  # a first copy without its marker
+    R.start(spark, rows, table)
+    assert R.ratings(spark, table).count() == 2
+    rows.write.parquet(f"{table}/version=1/rows")
+    assert R.ratings(spark, table).count() == 2
+    _append(spark, table, "file")
+    assert R.ratings(spark, table).count() == 3
+
+
+def test_text_files_are_numbered_across_blocks(spark, scratch):
+    texts = {f"{scratch}/in/{n}.txt": [f"{n} line {i} " + "x" * (i % 50) for i in range(size)] for n, size in ((1, 3000), (2, 1))}
+    os.makedirs(f"{scratch}/in")
+    for path, lines in texts.items():
+        with open(path, "w") as f:
+            f.write("\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        read = text_lines(spark, f"{scratch}/in")
+        assert spark.read.text(f"{scratch}/in").rdd.getNumPartitions() > 3
+        found = {(r["file_name"].removeprefix("file:"), r["line_no"]): r["line"] for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {(path, i + 1): line for path, lines in texts.items() for i, line in enumerate(lines)}

@@ -73,15 +73,18 @@ def test_balanced_row_number_equals_window_with_a_hot_key(spark):
 
 
 def test_merge_adds_each_event_once_across_reruns(spark, scratch):
-    from pickwise.plans.online_job import merge_events
+    from pickwise.sources import rating_table as R
 
     base = spark.createDataFrame([(1, 2, 3.0, 4), (1, 2, 3.0, 4), (5, 6, None, 7)], schemas.RATINGS)
     table = f"{scratch}/Rating"
+    R.start(spark, base, table)
     first = fx.messages(spark, fx.USER7 + ["bad"])
-    assert merge_events(spark, first, base, table).count() == 3 + 4
-    assert merge_events(spark, first, base, table).count() == 3 + 4
+    for _ in range(2):
+        R.add_messages(spark, first, table)
+        assert R.ratings(spark, table).count() == 3 + 4
     more = first.unionByName(fx.messages(spark, ["8|1|5.0|1000", "8|1|5.0|1000"], first_offset=50))
-    merged = merge_events(spark, more, base, table)
+    R.add_messages(spark, more, table)
+    merged = R.ratings(spark, table)
     assert merged.count() == 3 + 4 + 2
     assert merged.where("score IS NULL").count() == 1
 

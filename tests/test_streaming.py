@@ -155,6 +155,7 @@ def test_live_statistics_equal_batch_after_restarts(spark, scratch):
 
 def test_folding_the_log_adds_each_batch_once(spark, scratch):
     from pickwise.plans.online_job import fold_log
+    from pickwise.sources import rating_table as R
 
     src, out = os.path.join(scratch, "topic"), os.path.join(scratch, "log")
     os.makedirs(src)
@@ -162,9 +163,12 @@ def test_folding_the_log_adds_each_batch_once(spark, scratch):
     table = os.path.join(scratch, "Rating")
     _drop(src, "a.parquet", ["1|7|4.0|100", "2|8|1.0|200", "bad"], 0)
     event_log.log_events(_stream(spark, src), out, available_now=True).awaitTermination()
-    assert fold_log(spark, f"{out}/log", base, table).count() == 4
-    assert fold_log(spark, f"{out}/log", base, table).count() == 4
+    R.start(spark, base, table)
+    for _ in range(2):
+        fold_log(spark, f"{out}/log", table)
+        assert R.ratings(spark, table).count() == 4
     _drop(src, "b.parquet", ["3|9|5.0|300"], 10)
     event_log.log_events(_stream(spark, src), out, available_now=True).awaitTermination()
-    rows = sorted(tuple(r) for r in fold_log(spark, f"{out}/log", base, table).collect())
+    fold_log(spark, f"{out}/log", table)
+    rows = sorted(tuple(r) for r in R.ratings(spark, table).collect())
     assert rows == [(1, 2, 3.0, 4), (1, 2, 3.0, 4), (1, 7, 4.0, 100), (2, 8, 1.0, 200), (3, 9, 5.0, 300)]
