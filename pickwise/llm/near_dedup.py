@@ -8,15 +8,16 @@ such that two documents draw the same with the probability of their weighted
 Jaccard similarity. Documents that agree on all draws of a band are
 candidates, and candidates are compared exactly.
 
-Equal texts are one text from the start. In a band's bucket of texts nobody
-is compared with everybody: all are compared with one member, those that are
-not like it with three more, then twelve, and so on, until a text has found a
-similar one or has met the whole bucket. The members met first are those that
-share buckets with the most texts: the original that thousands of copies were
-edited from is like each of them, while two copies need not be alike.
+Equal texts are one text from the start. In a band's bucket texts are compared
+with one member first, then with three more, then twelve, and so on. Similar
+texts are joined into groups after each round, and only texts of different
+groups are compared in the next: a comparison within a group can't change it.
+The members met first are those that share buckets with the most texts: the
+original that thousands of copies were edited from is like each of them, while
+two copies need not be alike.
 
 Texts around one long common passage can fill a bucket without being alike.
-Those without a similar text after ``BUCKET_ROUNDS`` rounds look for one in new
+Where a bucket still holds several groups after ``BUCKET_ROUNDS`` rounds, its texts meet in new
 buckets, by the rarest runs of a text, which is exact: every pair that is similar enough shares one.
 """
 
@@ -219,43 +220,65 @@ def with_centrality(banded: DataFrame) -> DataFrame:
     return stored(shared.join(central, "key"))
 
 
-def similar_links(
+def unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The buckets that hold texts of several ``groups`` (node, component), with each text's ``group`` and ``open``.
+
+    All texts but those of a bucket's largest group are open: two texts of different groups are never both closed.
+    """
+    known = groups.select(F.col("node").alias("key"), F.col("component").alias("known"))
+    placed = buckets.drop("group", "open").join(known, "key", "left").withColumn("group", F.coalesce("known", "key")).drop("known")
+    placed = stored(placed)
+    sizes = placed.groupBy("band", "group").agg(F.struct(F.count(F.lit(1)), F.max("central")).alias("n"))
+    largest = sizes.groupBy("band").agg(F.max_by("group", "n").alias("largest"), F.count(F.lit(1)).alias("groups"))
+    mixed = placed.join(largest.where("groups > 1").drop("groups"), "band")
+    return stored(mixed.withColumn("open", F.col("group") != F.col("largest")).drop("largest"))
+
+
+def joined_groups(
     buckets: DataFrame,
-    open_: DataFrame,
+    groups: DataFrame,
     vectors: DataFrame,
     frequency: np.ndarray,
     similarity: float,
     rounds: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Links (a, b) of the ``open_`` texts to similar texts of the same bucket, and those still open.
+    """``groups`` (node, component) joined wherever two texts of a bucket are similar, and the buckets not settled yet.
 
-    Round n takes every text still open in a bucket up to the 4^n-th member
-    in order of ``central``, and closes it there once one is similar. Without ``rounds`` it ends when all have met their whole bucket.
+    In order of ``central``, round n compares the members of a bucket up to
+    the 4^n-th with all after them, except those of their own group. A bucket
+    is settled once all its texts are in one group or have met. Without
+    ``rounds`` it ends when all buckets are.
     """
     order = Window.partitionBy("band").orderBy(F.desc("central"), "key")
-    links = buckets.where(F.lit(False)).select(F.col("key").alias("a"), F.col("key").alias("b"))
+    buckets = unsettled(buckets, groups)
     n = 0
-    while (rounds is None or n < rounds) and not open_.isEmpty():
+    while (rounds is None or n < rounds) and not buckets.isEmpty():
         leaders = (
             buckets.withColumn("n", F.row_number().over(order))
             .where(F.col("n") <= 4**n)
             .where(F.col("n") > (4 ** (n - 1) if n else 0))
-            .select("band", *(F.col(c).alias(f"leader_{c}") for c in ("key", "weight", "rest")))
+            .select("band", *(F.col(c).alias(f"leader_{c}") for c in ("key", "weight", "rest", "group", "central", "open")))
             .withColumnRenamed("leader_key", "leader")
         )
+        leaders = stored(leaders)
         # Two texts share no more than what either has left from the bucket's run on.
         most = F.least("rest", "leader_rest")
         near = most >= (similarity - 1e-6) * (F.col("weight") + F.col("leader_weight") - most)
-        met = stored(open_.join(leaders, "band").where(near).select("band", "key", "leader"))
-        ends = {"a": F.least("key", "leader"), "b": F.greatest("key", "leader")}
-        pairs = met.where("key != leader").select(*(c.alias(name) for name, c in ends.items())).distinct()
-        alike = stored(verified(pairs, vectors, frequency, similarity)).where("alike").select("a", "b")
-        links = links.unionByName(alike)
-        closed = met.withColumns(ends).join(alike, ["a", "b"], "left_semi").select("band", "key").distinct()
+        after = F.struct(-F.col("leader_central"), "leader") < F.struct(-F.col("central"), "key")
+        # One of two texts of different groups is open. Apart, the two joins never pair the texts of a large group with each other.
+        met = buckets.where("open").join(leaders, "band").where(near & after & (F.col("group") != F.col("leader_group")))
+        closed = buckets.where("not open").join(leaders.where("leader_open"), "band").where(near & after)
+        met = met.select("key", "leader").unionByName(closed.select("key", "leader"))
+        pairs = met.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
+        alike = stored(verified(pairs, vectors, frequency, similarity).where("alike").select("a", "b"))
         # Who has met the last member of the bucket has met all.
-        open_ = stored(open_.where(F.col("size") > 4**n).join(closed, ["band", "key"], "left_anti"))
+        buckets = buckets.where(F.col("size") > 4**n)
+        if not alike.isEmpty():
+            known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            groups = stored(connected_components(known.unionByName(alike)))
+            buckets = unsettled(buckets, groups)
         n += 1
-    return links.distinct(), open_
+    return groups, buckets
 
 
 def rarest_runs(vectors: DataFrame, frequency: np.ndarray, similarity: float) -> DataFrame:
@@ -306,18 +329,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     weight = vectors.select("key", "weight", F.col("weight").alias("rest"))
     buckets = with_centrality(banded.join(weight, "key"))
 
-    links, left = similar_links(buckets, buckets.drop("central"), vectors, frequency, similarity, BUCKET_ROUNDS)
-    links = stored(links)
-    linked = links.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    left = stored(left.join(linked, "key", "left_anti"))
-    around = buckets.join(left.select("band").distinct(), "band", "left_semi").select("key").distinct()
-    seekers = left.select("key").distinct()
+    alone = buckets.where(F.lit(False)).select(F.col("key").alias("node"), F.col("key").alias("component"))
+    groups, left = joined_groups(buckets, alone, vectors, frequency, similarity, BUCKET_ROUNDS)
+    around = left.select("key").distinct()
+    seekers = left.where("open").select("key").distinct()
     sought = stored(rarest_runs(vectors.join(seekers, "key", "left_semi"), frequency, similarity).select("band").distinct())
     runs = rarest_runs(vectors.join(around, "key", "left_semi"), frequency, similarity)
     rare = with_centrality(runs.join(sought, "band", "left_semi"))
-    seeking = rare.drop("central").join(seekers, "key", "left_semi")
-    more, _ = similar_links(rare, stored(seeking), vectors, frequency, similarity)
-    groups = connected_components(links.unionByName(more))
+    groups, _ = joined_groups(rare, groups, vectors, frequency, similarity)
     placed = texts.join(groups, texts["key"] == groups["node"], "left").select(
         "digest", "n", F.coalesce("component", "key").alias("group")
     )

@@ -134,6 +134,22 @@ def test_near_duplicates_find_edited_copies_and_leave_others(spark, odd_texts):
     assert near_dedup.near_duplicates(table(spark, texts).limit(0)).count() == 0
 
 
+def test_chains_of_revisions_around_a_long_passage_stay_whole(spark):
+    # Made-up revisions, each similar to the one before. All share a passage, so that buckets hold many families.
+    rng = random.Random(0)
+    passage = prose(rng, 160).split()
+    texts = []
+    for _ in range(50):
+        words = prose(rng, 17).split() + passage
+        for _ in range(5):
+            for i in rng.sample(range(len(words)), 3):
+                words[i] = "edited" + str(rng.random())
+            texts.append(" ".join(words))
+    others = [prose(rng, 12) for _ in range(550)]
+    found = near_dedup.near_duplicates(table(spark, texts + others)).where("doc_id < 250").collect()
+    assert {r["doc_id"]: r["group"] for r in found} == {i: i // 5 * 5 for i in range(250)}
+
+
 def test_encoding_equals_the_library_and_decodes(odd_texts):
     tokenizers = pytest.importorskip("tokenizers")
     path = bpe.word_vocabulary_path()
