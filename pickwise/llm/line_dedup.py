@@ -3,14 +3,15 @@
 Every document is a sequence of lines. A suffix is the sequence from one
 line on, and suffixes are sorted by prefix doubling: knowing the rank of
 every suffix by its first k lines, the pair (rank here, rank k lines on)
-gives the rank by the first 2k lines. Suffixes of equal rank share those
+gives the rank by the first 2k lines. Lengths between powers of two are ranked
+by two shorter lengths in the same way. Suffixes of equal rank share those
 lines: they are an interval of the suffix array whose longest common prefix
 is at least that long. The first member in document order stays, and the
 lines are deleted at all later ones.
 
 A run is deleted when it has at least ``LEAST_WORDS`` words. Every line that
-takes part has a word, so runs of ``LEAST_WORDS`` lines decide the longest
-case and doubling stops there. Lines that occur once can't be in a repeated
+takes part has a word, so every longer run is made up of runs of
+``LEAST_WORDS`` lines, and all lengths up to that one are tested. Lines that occur once can't be in a repeated
 run and leave after the first count, which is nearly all of them.
 
 All steps are DataFrame operations. A line found in a large share of all
@@ -62,18 +63,18 @@ def later_copies(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     is_later = F.struct("doc", "at") > F.col("first")
     suffixes = stored(ranked(repeated.drop("line_no"), "id", "check"))
     runs = [suffixes.where(is_later & (F.col("words") >= least_words)).select("doc", "at", F.lit(1).alias("length"))]
-    length = 1
-    while length < least_words:
-        following = suffixes.select(
-            "doc", (F.col("at") - length).alias("at"), F.col("rank").alias("rank_on"), F.col("words").alias("words_on")
+    by_length = {1: suffixes}
+    for length in range(2, least_words + 1):
+        start = 1 << (length - 1).bit_length() - 1
+        following = by_length[length - start].select(
+            "doc", (F.col("at") - start).alias("at"), F.col("rank").alias("rank_on"), F.col("words").alias("words_on")
         )
-        pairs = suffixes.drop("first").join(following, ["doc", "at"])
+        pairs = by_length[start].drop("first").join(following, ["doc", "at"])
         suffixes = stored(ranked(pairs, "rank", "rank_on"))
-        length *= 2
-        # Where both halves have the words, both were found as shorter runs.
+        # Where both parts have the words, both were found as shorter runs.
         new = (F.least("words", "words_on") < least_words) & (F.col("words") + F.col("words_on") >= least_words)
         runs.append(suffixes.where(is_later & new).select("doc", "at", F.lit(length).alias("length")))
-        suffixes = suffixes.withColumn("words", F.col("words") + F.col("words_on")).drop("words_on")
+        by_length[length] = suffixes.withColumn("words", F.col("words") + F.col("words_on")).drop("words_on")
     found = runs[0]
     for more in runs[1:]:
         found = found.unionByName(more)

@@ -74,7 +74,7 @@ def brute_line_dedup(texts, words=line_dedup.LEAST_WORDS):
     lines = [None if t is None else t.split("\n") for t in texts]
     spoken = [[i for i, x in enumerate(t or []) if x.strip()] for t in lines]
     cut = [set() for _ in texts]
-    for length in (1, 2, 4, 8):
+    for length in range(1, max(map(len, spoken)) + 1):
         seen = set()
         for d, places in enumerate(spoken):
             for a in range(len(places) - length + 1):
