@@ -6,8 +6,8 @@ random-looking tokens are credentials only sometimes: the key of a tutorial
 is copied by many authors, a live one stays with its owner. So every
 candidate is hashed and counted over the whole corpus by the distinct
 repositories and owners that hold it. A random-looking token that one owner
-alone holds is reported as a span of kind ``owned``; one that several
-owners share is an example and is not.
+alone holds, in a few repositories, is reported as a span of kind ``owned``;
+one that several owners or many repositories share is an example and is not.
 """
 
 from __future__ import annotations
@@ -36,6 +36,9 @@ LEAST_ASSIGNED = 6
 TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
 LEAST_ENTROPY = 3.5
 
+# An owner puts a live credential into so many repositories at most; more hold copies of an example.
+LIVE_REPOSITORIES = 3
+
 KINDS = ("assign", "access", "hex", "owned")
 
 
@@ -86,11 +89,13 @@ def _scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def candidate_holders(candidates: DataFrame) -> DataFrame:
     """For each candidate hash the distinct repositories and owners that hold it.
 
-    Takes columns digest, repository, owner. Repeats are removed within
+    Takes columns digest, repository, owner, version (a hash of the text).
+    Repositories that hold exact copies of one text count once. Repeats are removed within
     every task before the shuffle, so a secret copied into a large share of
     all documents arrives as one row per task and holder.
     """
-    by_owner = candidates.groupBy("digest", "owner").agg(F.count_distinct("repository").alias("repositories"))
+    distinct = F.least(F.count_distinct("repository"), F.count_distinct("version"))
+    by_owner = candidates.groupBy("digest", "owner").agg(distinct.alias("repositories"))
     return by_owner.groupBy("digest").agg(
         F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")
     )
@@ -104,7 +109,7 @@ def scan_secrets(
     Columns: ``key``; n_assign, n_access, n_hex; base, the spans of the base
     patterns as ``kind:start:end`` joined by commas in order of start; spans,
     the same with the ``owned`` spans added; n_live and n_example, how many of
-    the document's candidates one owner holds and how many several share.
+    the document's candidates are live, held by one owner in ``LIVE_REPOSITORIES`` or fewer, and how many are examples.
 
     One row comes out for each row that goes in, repeated rows included. A
     null or empty text has no spans; documents without an owner count as one
@@ -114,27 +119,29 @@ def scan_secrets(
         F.col(key).alias("key"),
         F.col(owner).cast("string").alias("owner"),
         F.col(repository).cast("string").alias("repository"),
+        F.xxhash64(text).alias("version"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
     schema = (
-        f"key {docs.schema[key].dataType.simpleString()}, owner string, repository string, base string, "
+        f"key {docs.schema[key].dataType.simpleString()}, owner string, repository string, version long, base string, "
         "n_assign long, n_access long, n_hex long, "
         "candidates array<struct<kind:string,start:int,end:int,digest:binary>>"
     )
     # Stored without the texts, so that they are scanned once for both uses below.
     scanned = stored(rows.mapInPandas(_scan, schema).withColumn("row", F.monotonically_increasing_id()))
-    spans = scanned.where(F.size("candidates") > 0).select("row", "owner", "repository", F.inline("candidates"))
+    spans = scanned.where(F.size("candidates") > 0).select("row", "owner", "repository", "version", F.inline("candidates"))
     holders = candidate_holders(spans)
+    live = (F.col("owners") == 1) & (F.col("repositories") <= LIVE_REPOSITORIES)
     judged = (
         spans.join(holders, "digest")
         .groupBy("row")
         .agg(
-            F.count_if(F.col("owners") == 1).alias("n_live"),
-            F.count_if(F.col("owners") > 1).alias("n_example"),
+            F.count_if(live).alias("n_live"),
+            F.count_if(~live).alias("n_example"),
             F.array_sort(
                 F.collect_list(
                     F.when(
-                        (F.col("kind") != "owned") | (F.col("owners") == 1),
+                        (F.col("kind") != "owned") | live,
                         F.struct("start", F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).alias("order"), "kind", "end"),
                     )
                 )

@@ -203,5 +203,14 @@ def test_secrets_by_owner(spark):
     assert found[1, ""]["n_example"] == 1 and found[3, "owned:3:27,assign:33:50"]["n_live"] == 2
 
 
+def test_a_key_in_many_documents_of_one_source_is_an_example(spark):
+    # Both keys are made up for the test.
+    example, own = "Qx7pT4mZ9aLs2Vb8Kd5Wf3", "Zk3wB8nR5tYc6Hj1Ux0Gq4Me"
+    rows = [(i, f"page {i} with {example}", "a") for i in range(20)] + [(i, f"my {own} key", "a") for i in range(20, 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r["doc_id"]: (r["n_live"], r["n_example"], r["spans"]) for r in secret_scan.scan_secrets(docs).collect()}
+    assert found == {i: (0, 1, "") if i < 20 else (1, 0, "owned:3:27") for i in range(40)}
+
+
 def test_vocabulary_folder_is_a_parameter():
     assert bpe.word_vocabulary_path("/some/folder") == os.path.join("/some/folder", "word_bpe_49k.json")
