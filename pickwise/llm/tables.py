@@ -38,3 +38,9 @@ def stored_by(df: DataFrame, column: str) -> DataFrame:
     kept = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return kept
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling operator has written and no longer needs."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
