@@ -94,7 +94,8 @@ def active_phrases(
             yield _batch(lang, joined.cast(pa.string()), length, since[now], cells[now], counts[now])
         if length == longest:
             return
-        known = reached[cells].astype(np.int64)
+        # A shared cell may be set before the phrase itself is counted; then its own start decides.
+        known = np.maximum(reached[cells], since)
         left, right = phrases[:-1], phrases[1:]
         at = np.flatnonzero((left >= 0) & (right >= 0) & (np.maximum(known[left], known[right]) <= step))
         if not len(at):

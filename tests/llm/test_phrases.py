@@ -77,9 +77,10 @@ def test_strongest_phrases_equal_a_full_count(spark, slices):
     assert {tuple(r) for r in phrases.collocations(frequent, top=15).collect()} == strongest(rows, 12, 15)
 
 
-def test_phrases_that_share_cells_keep_their_counts(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "CELLS", 8)
-    rows = made_up(7)
+@pytest.mark.parametrize("cells", [8, 64, 256])
+def test_phrases_that_share_cells_keep_their_counts(spark, monkeypatch, cells):
+    monkeypatch.setattr(phrases, "CELLS", cells)
+    rows = made_up(cells)
     got = {(r["lang"], r["phrase"]): r["count"] for r in phrases.frequent_phrases(spark.createDataFrame(rows, "lang string, text string"), least=12).collect()}
     counts, _ = counted(rows)
     assert {k: n for k, n in got.items() if k[1]} == {(lang, " ".join(w)): n for (lang, w), n in counts.items() if n >= 12}
