@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pickwise.plans.online_sql import online_base
+from pickwise.sources.parsing_sql import VALID_EVENTS_SQL
 
 _DOT = "list_dot_product(CAST({a} AS DOUBLE[]), CAST({b} AS DOUBLE[]))"
 
@@ -80,3 +81,15 @@ PRODUCT_RECOMMENDS_FROM_FACTORS_SQL = f"""
 SELECT productId, list(struct_pack(productId := similarId, score := similarity) ORDER BY rank) AS recommends
 FROM ({SIMILAR_PRODUCTS_FROM_FACTORS_SQL}) GROUP BY productId
 """
+
+# Precision and recall of the lists from the saved factors against products liked in later events.
+RECOMMENDATION_BACKTEST_SQL = f"""
+WITH liked AS (SELECT DISTINCT userId, productId FROM ({VALID_EVENTS_SQL}) WHERE score > 3),
+lists AS ({USER_RECOMMENDATIONS_FROM_FACTORS_SQL}),
+listed AS (SELECT userId, count(*) AS listed FROM lists GROUP BY userId),
+hits AS (SELECT l.userId, count(*) AS liked, count(r.rank) AS hits
+         FROM liked l LEFT JOIN lists r ON l.userId = r.userId AND l.productId = r.productId GROUP BY l.userId)
+SELECT h.userId, CAST(coalesce(listed, 0) AS INTEGER) AS listed, CAST(liked AS INTEGER) AS liked,
+       CAST(hits AS INTEGER) AS hits, hits / listed AS precision, hits / liked AS recall
+FROM hits h LEFT JOIN listed USING (userId)
+"""

@@ -25,4 +25,6 @@ def test_factor_kernels_never_join_pairs(spark, sf001):
         plan = _plan(df)
         assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
         assert "FlatMapGroupsInPandas" in plan
-    assert "WindowGroupLimit" in _plan(factors.user_top_k(users, products))
+    # Users and products meet in one shuffle, and no window ranks the lists afterwards.
+    plan = _plan(factors.user_top_k(users, products))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan
