@@ -59,6 +59,10 @@ USER_FACTORS = T.StructType(
     ]
 )
 
+ONLINE_LISTS = T.StructType(
+    [T.StructField("userId", T.LongType()), T.StructField("batch_id", T.LongType()), T.StructField("recommends", RECOMMENDATIONS)]
+)
+
 SOURCES = {
     "ratings": RATINGS,
     "rating_drops": TEXT_LINES,
@@ -69,6 +73,8 @@ SOURCES = {
     "product_similars": PRODUCT_SIMILARS,
     "product_factors": PRODUCT_FACTORS,
     "user_factors": USER_FACTORS,
+    "online_lists": ONLINE_LISTS,
+    "online_updates": ONLINE_LISTS,
 }
 
 # Tables written by the jobs.

@@ -41,6 +41,11 @@ def ratings(spark: SparkSession, table: str) -> DataFrame:
     return read_versions(spark, table, ROWS).select(*COLUMNS)
 
 
+def rows_with_offsets(spark: SparkSession, table: str) -> DataFrame:
+    """All ratings with the offset of the message that each came from, null for all others."""
+    return read_versions(spark, table, ROWS)
+
+
 def loaded_files(spark: SparkSession, table: str) -> DataFrame:
     """Every file loaded into the table: file_name, lines, loaded, rejected."""
     return read_versions(spark, table, FILES, "files")

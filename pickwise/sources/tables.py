@@ -7,11 +7,14 @@ example a document store connector) without code changes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pickwise import schemas
+from pickwise.schemas import with_field
 from pickwise.session import create_marker, folder_names, path_exists, source_path
 
 
@@ -86,14 +89,24 @@ def version_path(root: str, version: int) -> str:
     return f"{root}/version={version}"
 
 
-def commit_version(spark: SparkSession, root: str, parts: dict[str, DataFrame], full: bool = False) -> None:
+def commit_version(
+    spark: SparkSession,
+    root: str,
+    parts: dict[str, DataFrame],
+    full: bool = False,
+    check: Callable[[str], None] | None = None,
+) -> None:
     """Write ``parts`` as the next version of the table at ``root`` and publish them together.
 
-    A ``full`` version replaces the table; readers keep seeing the old rows until it is complete.
+    A ``full`` version replaces the table; readers keep seeing the old rows
+    until it is complete. ``check`` gets the folder of the written version and
+    keeps it from being published by raising.
     """
     version = max(current_versions(spark, root), default=-1) + 1
     for name, df in parts.items():
         df.write.mode("overwrite").parquet(f"{version_path(root, version)}/{name}")
+    if check is not None:
+        check(version_path(root, version))
     create_marker(spark, f"{root}/_commits/{version}{'-full' if full else ''}")
 
 
@@ -104,58 +117,46 @@ def read_versions(spark: SparkSession, root: str, schema: T.StructType, part: st
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-# --- user-bucketed layout --------------------------------------------------------------------------
+# --- bucketed layout -------------------------------------------------------------------------------
 
-MIN_USER_BUCKETS = 16
-MAX_USER_BUCKETS = 4096
+MIN_BUCKETS = 16
+MAX_BUCKETS = 4096
+BUCKET = "key_bucket"
 
 
-def user_bucket(user_id, buckets: int):
-    """The bucket of a user id: a stable hash modulo ``buckets``."""
-    return F.pmod(F.xxhash64(user_id.cast("bigint")), F.lit(buckets)).cast("int")
+def bucket_of(key: str, buckets: int) -> Column:
+    """The bucket of the id in column ``key``: a stable hash modulo ``buckets``."""
+    return F.pmod(F.xxhash64(F.col(key).cast("bigint")), F.lit(buckets)).cast("int")
 
 
-def user_bucket_count(df: DataFrame) -> int:
-    """Buckets for a user-bucketed copy of ``df``: eight per input partition or core, within bounds."""
+def bucket_count(df: DataFrame) -> int:
+    """Buckets for a bucketed copy of ``df``: eight per input partition or core, within bounds."""
     n = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
-    return max(MIN_USER_BUCKETS, min(MAX_USER_BUCKETS, 8 * n))
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, 8 * n))
 
 
-def write_user_buckets(
-    df: DataFrame, path: str, buckets: int, partitions: int | None = None, sort_keys: list[str] | None = None
-) -> None:
-    """Replace the table at ``path`` with ``df`` partitioned into user buckets and sorted by user.
-
-    A join against a small, broadcast set of users that carries the same
-    bucket column lets dynamic partition pruning read only the buckets of
-    those users. Rows are range-partitioned by (bucket, userId, productId)
-    before writing (``sort_keys`` replaces userId, productId for tables
-    without a productId), so each task writes a few neighbouring buckets
-    and a very active user is spread over several files.
-    """
-    n = partitions or max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism, 1)
-    keys = sort_keys or ["userId", "productId"]
-    bucketed = df.withColumn("user_bucket", user_bucket(F.col("userId"), buckets))
-    (
-        bucketed.repartitionByRange(n, "user_bucket", *keys)
-        .sortWithinPartitions("user_bucket", *keys)
-        .write.mode("overwrite")
-        .partitionBy("user_bucket")
-        .parquet(path)
-    )
-
-
-def rows_of_users(
-    spark: SparkSession, path: str, users: DataFrame, schema: T.StructType, buckets: int
-) -> DataFrame:
-    """Rows of the ``buckets``-bucketed table at ``path`` whose userId is in ``users`` (column userId).
+def write_buckets(df: DataFrame, path: str, keys: list[str], buckets: int) -> None:
+    """Replace the table at ``path`` with ``df``, one folder for each bucket of the first of ``keys``.
 
-    The buckets of ``users`` are collected first: there are at most
-    ``buckets`` of them whatever the number of users, and as a literal
-    partition filter they make the scan list only those bucket folders.
+    Rows are range-partitioned by bucket and ``keys`` before writing, so each
+    task writes a few neighbouring buckets. Give a second key where one id may
+    hold many rows; it then spreads over several files.
     """
-    table = spark.read.schema(T.StructType(schema.fields + [T.StructField("user_bucket", T.IntegerType())])).parquet(path)
-    keys = users.select("userId").distinct().withColumn("user_bucket", user_bucket(F.col("userId"), buckets))
-    buckets = [r[0] for r in keys.select("user_bucket").distinct().collect()]
-    pruned = table.where(F.col("user_bucket").isin(buckets))
-    return pruned.join(keys, ["user_bucket", "userId"], "left_semi").select(*schema.fieldNames())
+    n = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism, 1)
+    bucketed = df.withColumn(BUCKET, bucket_of(keys[0], buckets))
+    ordered = bucketed.repartitionByRange(n, BUCKET, *keys).sortWithinPartitions(BUCKET, *keys)
+    ordered.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def buckets_with(keys: DataFrame, key: str, buckets: int) -> list[int]:
+    """The buckets that hold the ids in column ``key`` of ``keys``: at most ``buckets``, however many ids there are."""
+    return [r[0] for r in keys.select(bucket_of(key, buckets)).distinct().collect()]
+
+
+def read_buckets(spark: SparkSession, paths: list[str], schema: T.StructType, chosen: list[int]) -> DataFrame:
+    """The rows in the ``chosen`` buckets of the tables at ``paths``; the scan lists no other folders."""
+    found = spark.createDataFrame([], schema)
+    for path in paths:
+        table = spark.read.schema(with_field(schema, BUCKET, T.IntegerType())).parquet(path)
+        found = found.unionByName(table.where(F.col(BUCKET).isin(chosen)).select(*schema.fieldNames()))
+    return found

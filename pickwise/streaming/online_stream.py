@@ -4,28 +4,31 @@ Two streaming queries share the topic:
 
 * the quarantine query appends invalid messages to ``quarantine`` (a file
   sink, exactly once through its own checkpoint);
-* the scoring query parses the valid events and keeps, per user, Spark
-  state holding the 21 newest events and the set of products rated through
-  events (``applyInPandasWithState``). In update mode each micro-batch
-  emits one row per user with new events: those events and the new state.
+* the scoring query parses the valid events and keeps what it needs of each
+  user in Spark's state store: the 21 newest events, and one map entry for
+  each product rated through events. A batch writes only the entries that it
+  changes.
 
 For each micro-batch ``n`` of the scoring query, ``foreachBatch``:
 
 1. writes the batch's valid events to ``log/batch_id=<n>``, the rating log
    that later jobs read as a rating table; the state store is the recent
    cache, already updated when the batch arrives here;
-2. re-scores the batch's users from their state, their stored ratings and
-   cached lists (read from user-bucketed copies made once at start, so a
-   batch touches only the buckets of its own users) and the similarity
-   edges;
+2. re-scores the batch's users from their state, their stored ratings, their
+   cached lists and the similarity lists of their trigger and candidates.
+   All three are read from bucketed copies, of which a batch reads only the
+   buckets of its own users and products;
 3. writes their lists, empty ones included, to
    ``OnlineUserRecommends/updates/batch_id=<n>``.
 
+Stored ratings come from the versioned Rating table. A version that was
+committed since the last batch is copied into buckets first, so ratings
+loaded or folded in meanwhile count from the next batch on. Similarity lists
+are read anew at every start.
+
 Per-batch work therefore follows the batch, not the length of the log. A
 replayed batch restarts from the state of the batch before it and
-overwrites its own folders, so it changes nothing. Readers take each user's
-list from the newest batch that wrote it; ``compact_lists`` folds the
-updates into one snapshot when they pile up.
+overwrites its own folders, so it changes nothing.
 """
 
 from __future__ import annotations
@@ -37,26 +40,29 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from pickwise import schemas
 from pickwise.operators import online
 from pickwise.operators.similarity import ranked_edges
-from pickwise.session import new_work_dir, path_exists, table_complete
+from pickwise.session import folder_names, new_work_dir, table_complete
+from pickwise.sources import rating_table
 from pickwise.sources.history import parsed_history
 from pickwise.sources.messages import bad_rating_messages, event_rows, message_archive_stream
 from pickwise.sources.tables import (
-    overwrite_table,
+    bucket_count,
+    buckets_with,
+    current_versions,
+    read_buckets,
     read_source,
-    read_table,
-    rows_of_users,
-    user_bucket_count,
-    write_user_buckets,
+    version_path,
+    write_buckets,
 )
 from pickwise.streaming import runner
+from pickwise.streaming.online_lists import TABLE, read_lists
 
-UPDATES = "OnlineUserRecommends/updates"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 HISTORY = T.StructType(
     [
@@ -76,114 +82,117 @@ HISTORY = T.StructType(
     ]
 )
 
-EVENT = T.StructType([f for f in schemas.EVENTS.fields if f.name != "userId"])
-USER_STATE = T.StructType(
+RATED = T.StructType([T.StructField("userId", T.LongType()), T.StructField("productId", T.LongType())])
+EDGES = T.StructType(
     [
-        T.StructField("recent", T.ArrayType(EVENT)),
-        T.StructField("rated", T.ArrayType(T.LongType())),
+        T.StructField("productId", T.LongType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("similarId", T.LongType()),
+        T.StructField("similarity", T.DoubleType()),
     ]
 )
-USER_UPDATE = T.StructType(
-    [
-        T.StructField("userId", T.LongType()),
-        T.StructField("new_events", T.ArrayType(EVENT)),
-        T.StructField("recent", T.ArrayType(EVENT)),
-        T.StructField("rated", T.ArrayType(T.LongType())),
-    ]
-)
-_EVENT_FIELDS = [f.name for f in EVENT.fields]
-
 
-def _as_events(rows) -> list[dict]:
-    return [dict(zip(_EVENT_FIELDS, tuple(r))) for r in rows]
+# What the state sends on: a user's new events, their newest events and all products rated through events.
+NEW, RECENT, RATED_PRODUCT = "new", "recent", "rated"
+EVENT = ["msg_offset", "productId", "score", "timestamp"]
+EVENT_STATE = "msg_offset long, productId long, score double, timestamp long"
+USER_ROWS = f"userId long, kind string, {EVENT_STATE}"
 
 
-def update_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one user's new events into their state and emit the events and the new state.
+class UserRatings(StatefulProcessor):
+    """A user's newest ``online.RECENT_ENTRIES`` events by (timestamp, msg_offset), and every product rated through events."""
 
-    The state keeps the user's newest ``online.RECENT_ENTRIES`` events by
-    (timestamp, msg_offset) and every product they rated through events.
-    """
-    recent, rated = ([], []) if not state.exists else (_as_events(state.get[0]), list(state.get[1]))
-    new = pd.concat(list(batches), ignore_index=True)
-    new_events = new[_EVENT_FIELDS].to_dict("records")
-    merged = sorted(recent + new_events, key=lambda e: (e["timestamp"], e["msg_offset"]), reverse=True)
-    recent = merged[: online.RECENT_ENTRIES]
-    rated = sorted(set(rated) | set(int(p) for p in new["productId"]))
-    state.update((recent, rated))
-    yield pd.DataFrame({"userId": [key[0]], "new_events": [new_events], "recent": [recent], "rated": [rated]})
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.recent = handle.getListState("recent", EVENT_STATE)
+        self.rated = handle.getMapState("rated", "productId long", "msg_offset long")
 
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new = [event for batch in rows for event in zip(*(batch[c].tolist() for c in EVENT))]
+        known = [tuple(event) for event in self.recent.get()] if self.recent.exists() else []
+        recent = sorted(known + new, key=lambda event: (event[3], event[0]), reverse=True)[: online.RECENT_ENTRIES]
+        self.recent.put(recent)
+        for product, offset in {event[1]: event[0] for event in new}.items():
+            self.rated.updateValue((product,), (offset,))
+        out = [(NEW, *event) for event in new] + [(RECENT, *event) for event in recent]
+        out += [(RATED_PRODUCT, 0, product, 0.0, 0) for (product,) in self.rated.keys()]
+        frame = pd.DataFrame(out, columns=["kind", *EVENT])
+        frame.insert(0, "userId", key[0])
+        yield frame
 
-def user_updates(messages: DataFrame) -> DataFrame:
-    """The streaming per-user updates (userId, new_events, recent, rated) of ``messages``."""
-    return event_rows(messages).groupBy("userId").applyInPandasWithState(
-        update_user, USER_UPDATE, USER_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    def close(self) -> None:
+        pass
 
 
-def score_users(
-    updates: DataFrame, state_dir: str, buckets: int, edges: DataFrame, held: list[DataFrame]
-) -> DataFrame:
+def user_updates(messages: DataFrame) -> DataFrame:
+    """For every user with new events in ``messages``: those events and the user's state after them, one row each."""
+    return event_rows(messages).groupBy("userId").transformWithStateInPandas(UserRatings(), USER_ROWS, "Update", "None")
+
+
+class Lookups:
+    """Bucketed copies of what scoring looks up by user or product, under ``folder``."""
+
+    def __init__(self, spark: SparkSession, folder: str, table: str, history_lists: DataFrame, product_similars: DataFrame):
+        self.spark, self.table = spark, table
+        # The first start decides the number of buckets, so that a restart finds its copies again.
+        known = [name.removeprefix("buckets=") for name in folder_names(spark, folder)]
+        self.buckets = int(known[0]) if known else bucket_count(rating_table.ratings(spark, table))
+        self.folder = f"{folder}/buckets={self.buckets}"
+        self.copied: set[int] = set()
+        if not table_complete(spark, f"{self.folder}/history"):
+            write_buckets(parsed_history(history_lists), f"{self.folder}/history", ["userId"], self.buckets)
+        # Written at every start, so that a restart uses the similarity lists of the latest model run.
+        write_buckets(ranked_edges(product_similars), f"{self.folder}/edges", ["productId", "rank"], self.buckets)
+
+    def rating_copies(self) -> list[str]:
+        """The copies of all committed versions of the Rating table; missing ones are made."""
+        versions = current_versions(self.spark, self.table)
+        paths = {v: f"{self.folder}/ratings/{v}" for v in versions}
+        for v in versions:
+            if v not in self.copied and not table_complete(self.spark, paths[v]):
+                rows = self.spark.read.schema(rating_table.ROWS).parquet(f"{version_path(self.table, v)}/rows")
+                write_buckets(rows.select("userId", "productId"), paths[v], ["userId", "productId"], self.buckets)
+            self.copied.add(v)
+        return list(paths.values())
+
+    def of_users(self, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Stored ratings (userId, productId) and cached lists of ``users``."""
+        chosen = buckets_with(users, "userId", self.buckets)
+        ratings = read_buckets(self.spark, self.rating_copies(), RATED, chosen)
+        history = read_buckets(self.spark, [f"{self.folder}/history"], HISTORY, chosen)
+        return ratings.join(users, "userId", "left_semi"), history.join(users, "userId", "left_semi")
+
+    def edges_of(self, products: DataFrame, key: str) -> DataFrame:
+        """Ranked similarity edges of the buckets that hold the products in column ``key``."""
+        return read_buckets(self.spark, [f"{self.folder}/edges"], EDGES, buckets_with(products, key, self.buckets))
+
+
+def score_users(updates: DataFrame, lookups: Lookups, held: list[DataFrame]) -> DataFrame:
     """Online lists of the users in ``updates`` from their state and stored data.
 
-    The rated set and the triggers, which two branches read, are persisted
-    and appended to ``held``; the caller releases them after the batch.
+    Results that several steps read are persisted and appended to ``held``;
+    the caller releases them after the batch.
     """
-    spark = updates.sparkSession
 
     def hold(df: DataFrame) -> DataFrame:
         held.append(df.persist(StorageLevel.MEMORY_AND_DISK))
         return held[-1]
 
-    users = updates.select("userId")
-    recent = updates.select("userId", F.explode("recent").alias("e")).select("userId", "e.*")
-    stored = rows_of_users(spark, f"{state_dir}/ratings", users, schemas.RATINGS, buckets)
-    rated = hold(
-        stored.select("userId", "productId")
-        .unionByName(updates.select("userId", F.explode("rated").alias("productId")))
-        .distinct()
-    )
-    history = rows_of_users(spark, f"{state_dir}/history", users, HISTORY, buckets)
-    cands = online.candidates(hold(online.triggers(recent)), rated, edges)
-    detail = online.priority_detail(cands, online.recent_window(recent, history), edges)
+    users = hold(updates.select("userId").distinct())
+    recent = updates.where(F.col("kind") == RECENT)
+    stored, history = lookups.of_users(users)
+    rated = updates.where(F.col("kind") == RATED_PRODUCT).select("userId", "productId")
+    rated = hold(rated.unionByName(stored).distinct())
+    triggers = hold(online.triggers(recent))
+    candidates = hold(online.candidates(triggers, rated, lookups.edges_of(triggers, "trigger")))
+    window = online.recent_window(recent.select("userId", *EVENT), history)
+    detail = online.priority_detail(candidates, window, lookups.edges_of(candidates, "productId"))
     return online.nest_priorities(detail, users)
 
 
-def read_lists(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current OnlineUserRecommends: each user's list from the newest batch that wrote it."""
-    path = f"{out_dir}/{UPDATES}"
-    base_path = f"{out_dir}/OnlineUserRecommends/base"
-    schema = schemas.with_field(schemas.USER_RECOMMENDS, "batch_id", T.LongType())
-    parts = []
-    folded = -1
-    if path_exists(spark, base_path):
-        base = read_table(spark, base_path, schema)
-        folded = base.agg(F.max("batch_id")).collect()[0][0]
-        folded = -1 if folded is None else folded
-        parts.append(base)
-    if path_exists(spark, path):
-        parts.append(spark.read.schema(schema).parquet(path).where(F.col("batch_id") > folded))
-    if not parts:
-        return spark.createDataFrame([], schemas.USER_RECOMMENDS)
-    allrows = parts[0]
-    for p in parts[1:]:
-        allrows = allrows.unionByName(p)
-    return runner.latest_per_key(allrows, ["userId"], ["recommends"])
-
-
-def compact_lists(spark: SparkSession, out_dir: str) -> None:
-    """Fold all list updates into ``OnlineUserRecommends/base`` (run while the stream is stopped)."""
-    path = f"{out_dir}/OnlineUserRecommends"
-    current = read_lists(spark, out_dir)
-    last = spark.read.parquet(f"{path}/updates").agg(F.max("batch_id")).collect()[0][0]
-    overwrite_table(current.withColumn("batch_id", F.lit(last).cast("long")), f"{path}/base_next")
-    overwrite_table(read_table(spark, f"{path}/base_next"), f"{path}/base")
-
-
 def run_online(
     messages: DataFrame,
     history_lists: DataFrame,
-    ratings: DataFrame,
+    ratings: str,
     product_similars: DataFrame,
     out_dir: str,
     trigger: str = runner.DEFAULT_TRIGGER,
@@ -191,38 +200,33 @@ def run_online(
 ) -> list[StreamingQuery]:
     """Start the online job on the streaming ``messages``; state and outputs live under ``out_dir``.
 
-    Returns the scoring query and the quarantine query.
+    ``ratings`` is the path of the versioned Rating table, which other jobs
+    may change meanwhile. Returns the scoring query and the quarantine query.
     """
     spark = messages.sparkSession
-    log = f"{out_dir}/log"
-    edges_path = f"{out_dir}/_edges"
-    # Written at every start, so that a restart uses the similarity lists of the latest model run.
-    overwrite_table(ranked_edges(product_similars), edges_path)
-    buckets = user_bucket_count(ratings)
-    state_dir = f"{out_dir}/_by_user_bucket/buckets={buckets}"
-    if not table_complete(spark, f"{state_dir}/history"):
-        write_user_buckets(ratings, f"{state_dir}/ratings", buckets)
-        write_user_buckets(parsed_history(history_lists), f"{state_dir}/history", buckets, sort_keys=["userId"])
-    edges = read_table(spark, edges_path)
+    lookups = Lookups(spark, f"{out_dir}/_lookups", ratings, history_lists, product_similars)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         held: list[DataFrame] = []
         try:
-            new_events = batch.select("userId", F.explode("new_events").alias("e")).select(
-                "e.msg_offset", "userId", "e.productId", "e.score", "e.timestamp"
-            )
-            runner.write_batch(new_events, log, batch_id)
-            lists = score_users(batch, state_dir, buckets, edges, held)
-            runner.write_batch(lists, f"{out_dir}/{UPDATES}", batch_id)
+            new_events = batch.where(F.col("kind") == NEW).select(*schemas.EVENTS.fieldNames())
+            runner.write_batch(new_events, f"{out_dir}/log", batch_id)
+            runner.write_batch(score_users(batch, lookups, held), f"{out_dir}/{TABLE}/updates", batch_id)
         finally:
             for df in held:
                 df.unpersist()
             batch.unpersist()
 
-    scoring = runner.start(
-        user_updates(messages), handle, f"{out_dir}/_checkpoint", trigger, available_now, output_mode="update"
-    )
+    # Map state needs this store; a query keeps the one that it was started with.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        scoring = runner.start(
+            user_updates(messages), handle, f"{out_dir}/_checkpoint", trigger, available_now, output_mode="update"
+        )
+    finally:
+        spark.conf.set(STATE_STORE, before)
     return [scoring, quarantine(messages, out_dir, trigger, available_now)]
 
 
@@ -244,11 +248,11 @@ def online_recommendation_stream(spark: SparkSession, root: str, out_dir: str |
     Columns: userId, recommends.
     """
     out = out_dir or new_work_dir(spark, "online_stream")
-    stream = message_archive_stream(spark, root)
+    rating_table.start(spark, read_source(spark, root, "ratings"), f"{out}/Rating")
     queries = run_online(
-        stream,
+        message_archive_stream(spark, root),
         read_source(spark, root, "history_lists"),
-        read_source(spark, root, "ratings"),
+        f"{out}/Rating",
         read_source(spark, root, "product_similars"),
         out,
         available_now=True,

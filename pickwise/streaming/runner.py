@@ -10,11 +10,14 @@ interrupted attempt left and nothing is written twice.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pickwise.session import folder_names, table_complete
+
 DEFAULT_TRIGGER = "2 seconds"
 
 
@@ -28,6 +31,13 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, batch_id))
 
 
+def finished_batches(spark: SparkSession, root: str) -> list[int]:
+    """The batches under ``root`` whose write has succeeded, up to the first that has not, oldest first."""
+    names = folder_names(spark, root)
+    batches = sorted(int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id="))
+    return list(takewhile(lambda n: table_complete(spark, batch_folder(root, n)), batches))
+
+
 def start(
     writer_df: DataFrame,
     handler: Callable[[DataFrame, int], None],

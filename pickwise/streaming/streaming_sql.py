@@ -32,3 +32,12 @@ SELECT productId, avg(score) AS avg FROM ({_ALL_RATINGS}) GROUP BY productId
 
 # The online lists after the whole log, the same as one batch replay.
 ONLINE_RECOMMENDATION_STREAM_SQL = ONLINE_RECOMMENDATIONS_REPLAY_SQL
+
+# Each user's newest list over the snapshot and the updates; at equal batches the snapshot's.
+ONLINE_UPSERT_COMPACTION_SQL = """
+SELECT userId, batch_id, recommends FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId ORDER BY batch_id DESC, kept DESC) AS place FROM (
+    SELECT userId, batch_id, recommends, 1 AS kept FROM online_lists
+    UNION ALL SELECT userId, batch_id, recommends, 0 FROM online_updates))
+WHERE place = 1
+"""

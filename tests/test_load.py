@@ -122,17 +122,19 @@ def test_clustered_ratings_let_a_user_filter_skip_files(spark, scratch, sf001):
 def test_user_bucket_lookup_returns_exact_rows_and_prunes(spark, scratch, odd_dir):
     from pyspark.sql import functions as F
 
-    from pickwise.sources.tables import rows_of_users, write_user_buckets
+    from pickwise.sources.tables import buckets_with, read_buckets, write_buckets
 
     ratings = spark.read.schema(schemas.RATINGS).parquet(os.path.join(odd_dir, "ratings.parquet"))
     path = os.path.join(scratch, "by_bucket")
-    write_user_buckets(ratings, path, 32)
+    write_buckets(ratings, path, ["userId", "productId"], 32)
     users = ratings.select("userId").distinct().orderBy("userId").limit(3)
-    got = rows_of_users(spark, path, users, schemas.RATINGS, 32)
+    chosen = buckets_with(users, "userId", 32)
+    assert len(chosen) <= 3
+    got = read_buckets(spark, [path], schemas.RATINGS, chosen).join(users, "userId", "left_semi")
     want = ratings.join(users, "userId", "left_semi").select(*schemas.RATINGS.fieldNames())
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "user_bucket" in plan and " IN (" in plan
+    assert "key_bucket" in plan and " IN (" in plan
     assert ratings.count() == spark.read.parquet(path).count()
     assert spark.read.parquet(path).where(F.col("score").isNull()).count() == ratings.where("score IS NULL").count()
 

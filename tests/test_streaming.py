@@ -15,7 +15,8 @@ from pickwise.operators import online, stats
 from pickwise.operators.similarity import ranked_edges
 from pickwise.sources.history import parsed_history
 from pickwise.sources.messages import event_rows, rating_stream
-from pickwise.streaming import event_log, live_stats, online_stream
+from pickwise.sources import rating_table as R
+from pickwise.streaming import event_log, live_stats, online_lists, online_stream
 
 ARROW_MESSAGES = pa.schema(
     [("msg_offset", pa.int64()), ("msg_partition", pa.int32()),
@@ -58,10 +59,12 @@ def test_online_stream_upserts_and_survives_replays(spark, scratch):
     src, out = os.path.join(scratch, "topic"), os.path.join(scratch, "online")
     os.makedirs(src)
 
+    table = os.path.join(scratch, "Rating")
+    R.start(spark, fx.ratings(spark), table)
+
     def run():
         for q in online_stream.run_online(
-            _stream(spark, src), fx.history(spark), fx.ratings(spark), fx.product_similars(spark), out,
-            available_now=True,
+            _stream(spark, src), fx.history(spark), table, fx.product_similars(spark), out, available_now=True,
         ):
             q.awaitTermination()
         return _lists(online_stream.read_lists(spark, out))
@@ -86,7 +89,7 @@ def test_online_stream_upserts_and_survives_replays(spark, scratch):
     quarantined = spark.read.parquet(os.path.join(out, "quarantine"))
     assert quarantined.count() == 2
 
-    online_stream.compact_lists(spark, out)
+    online_lists.fold_lists(spark, out)
     assert _lists(online_stream.read_lists(spark, out)) == third
     _drop(src, "b3.parquet", ["9|1|5.0|700"], 300)
     fourth = run()
@@ -155,7 +158,6 @@ def test_live_statistics_equal_batch_after_restarts(spark, scratch):
 
 def test_folding_the_log_adds_each_batch_once(spark, scratch):
     from pickwise.plans.online_job import fold_log
-    from pickwise.sources import rating_table as R
 
     src, out = os.path.join(scratch, "topic"), os.path.join(scratch, "log")
     os.makedirs(src)
