@@ -5,9 +5,9 @@ Two streaming queries share the topic:
 * the quarantine query appends invalid messages to ``quarantine`` (a file
   sink, exactly once through its own checkpoint);
 * the scoring query parses the valid events and keeps what it needs of each
-  user in Spark's state store: the 21 newest events, and one map entry for
-  each product rated through events. A batch writes only the entries that it
-  changes.
+  user in Spark's state store: the 21 newest events, and one entry for each
+  product rated through events. A batch adds its new entries and leaves the
+  others as they are.
 
 For each micro-batch ``n`` of the scoring query, ``foreachBatch``:
 
@@ -104,17 +104,19 @@ class UserRatings(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.recent = handle.getListState("recent", EVENT_STATE)
-        self.rated = handle.getMapState("rated", "productId long", "msg_offset long")
+        self.rated = handle.getListState("rated", "productId long")
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         new = [event for batch in rows for event in zip(*(batch[c].tolist() for c in EVENT))]
-        known = [tuple(event) for event in self.recent.get()] if self.recent.exists() else []
+        known = [tuple(event) for event in self.recent.get()]
         recent = sorted(known + new, key=lambda event: (event[3], event[0]), reverse=True)[: online.RECENT_ENTRIES]
         self.recent.put(recent)
-        for product, offset in {event[1]: event[0] for event in new}.items():
-            self.rated.updateValue((product,), (offset,))
+        rated = [product for (product,) in self.rated.get()]
+        added = list({event[1] for event in new} - set(rated))
+        if added:
+            self.rated.appendList([(product,) for product in added])
         out = [(NEW, *event) for event in new] + [(RECENT, *event) for event in recent]
-        out += [(RATED_PRODUCT, 0, product, 0.0, 0) for (product,) in self.rated.keys()]
+        out += [(RATED_PRODUCT, 0, product, 0.0, 0) for product in rated + added]
         frame = pd.DataFrame(out, columns=["kind", *EVENT])
         frame.insert(0, "userId", key[0])
         yield frame
@@ -218,7 +220,7 @@ def run_online(
                 df.unpersist()
             batch.unpersist()
 
-    # Map state needs this store; a query keeps the one that it was started with.
+    # Only this store keeps several states for a user and adds entries without rewriting a list; a query keeps the one that it was started with.
     before = spark.conf.get(STATE_STORE)
     spark.conf.set(STATE_STORE, ROCKSDB)
     try:
