@@ -31,7 +31,7 @@ from pickwise.session import new_work_dir
 
 LEAST = 30
 LONGEST = 4
-SLICES = 4
+SLICES = 2
 CELLS = 1 << 24
 NEVER = 255
 
@@ -47,7 +47,8 @@ CHUNK_BYTES = 1 << 25
 ENDS = b".,;:!?\n\x0b\x0c\r"
 NORMAL = bytes.maketrans(bytes(range(65, 91)) + b"\t" + ENDS, bytes(range(97, 123)) + b" " + b"\n" * len(ENDS))
 
-COUNTS = "lang string, phrase string, words int, since int, cell int, count long"
+# ``mark`` is since x CELLS + cell: the scan that first counted the phrase, and its hash value.
+COUNTS = "lang string, phrase string, mark long, count long"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -75,7 +76,7 @@ def active_phrases(
     if not total:
         return
     if step < slices:
-        yield _batch(lang, pa.nulls(1, pa.string()), 0, np.zeros(1, int), np.zeros(1, int), np.array([total]))
+        yield _batch(lang, pa.nulls(1, pa.string()), np.zeros(1, np.int64), np.array([total]))
     hashes = pd.util.hash_array(np.array(vocabulary.to_pylist(), object), categorize=False)
     hashes ^= pd.util.hash_array(np.array([lang], object), categorize=False)
     word_hashes, phrases, since = hashes, words, np.zeros(len(vocabulary), np.int64)
@@ -91,7 +92,7 @@ def active_phrases(
             now &= counts > 0
             starts = first[now]
             joined = pc.binary_join_element_wise(*(vocabulary.take(pa.array(words[starts + n])) for n in range(length)), pa.scalar(" ", pa.large_string()))
-            yield _batch(lang, joined.cast(pa.string()), length, since[now], cells[now], counts[now])
+            yield _batch(lang, joined.cast(pa.string()), since[now] * len(reached) + cells[now], counts[now])
         if length == longest:
             return
         # A shared cell may be set before the phrase itself is counted; then its own start decides.
@@ -110,13 +111,9 @@ def active_phrases(
         hashes = (hashes[first] * MIX ^ (hashes[first] >> np.uint64(29))) + word_hashes[last_word]
 
 
-def _batch(lang: str, phrases: pa.Array, length: int, since: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    n = len(phrases)
-    columns = [
-        pa.repeat(pa.scalar(lang), n), phrases, pa.repeat(pa.scalar(length, pa.int32()), n),
-        pa.array(since, pa.int32()), pa.array(cells, pa.int32()), pa.array(counts, pa.int64()),
-    ]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "since", "cell", "count"])
+def _batch(lang: str, phrases: pa.Array, marks: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.repeat(pa.scalar(lang), len(phrases)), phrases, pa.array(marks), pa.array(counts)]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "mark", "count"])
 
 
 def _scan(reached: Broadcast, step: int, slices: int, longest: int):
@@ -155,6 +152,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
     sliced.write.partitionBy("slice").parquet(f"{folder}/texts")
     texts = spark.read.schema("lang string, text binary, slice int").parquet(f"{folder}/texts")
 
+    words = F.when(F.col("phrase").isNull(), 0).otherwise(F.size(F.split("phrase", " ")))
     reached = np.full(CELLS, NEVER, np.uint8)
     running = spark.createDataFrame([], COUNTS)
     step = newest = 0
@@ -162,20 +160,21 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, longest: int = LONGEST
         sent = spark.sparkContext.broadcast(reached)
         scanned = texts.where(F.col("slice") == step % slices).select("lang", "text")
         counted = running.unionByName(scanned.mapInArrow(_scan(sent, step, slices, longest), COUNTS)).groupBy("lang", "phrase")
-        counted = counted.agg(*(F.min(c).alias(c) for c in ("words", "since", "cell")), F.sum("count").alias("count"))
+        counted = counted.agg(F.min("mark").alias("mark"), F.sum("count").alias("count"))
         counted.write.parquet(f"{folder}/counts-{step}")
         sent.destroy()
         counted = spark.read.schema(COUNTS).parquet(f"{folder}/counts-{step}")
         if step:
             delete_folder(spark, f"{folder}/counts-{step - 1}")
         frequent = (F.col("count") >= least) & F.col("phrase").isNotNull()
-        cells = counted.where(frequent & (F.col("words") < longest)).select("cell").distinct().toArrow()["cell"].to_numpy()
+        shorter = counted.where(frequent & (words < longest)).select((F.col("mark") % CELLS).alias("cell"))
+        cells = shorter.distinct().toArrow()["cell"].to_numpy()
         cells = cells[reached[cells] == NEVER]
         step += 1
         if len(cells):
             reached[cells] = newest = step
-        ended = F.col("since") <= step - slices
-        found = counted.where(ended & (frequent | F.col("phrase").isNull())).select("lang", "phrase", "words", "count")
+        ended = F.col("mark") < (step - slices + 1) * CELLS
+        found = counted.where(ended & (frequent | F.col("phrase").isNull())).select("lang", "phrase", words.alias("words"), "count")
         found.write.mode("append").parquet(f"{folder}/found")
         running = counted.where(~ended)
     return spark.read.schema("lang string, phrase string, words int, count long").parquet(f"{folder}/found")
