@@ -37,7 +37,7 @@ LEAST_SHARED = 100
 ARCHIVE_BYTES = 1 << 28
 
 PIECE = 1 << 20
-LEVEL = 6
+LEVEL = 4
 GZIP = 16 + zlib.MAX_WBITS
 
 ARCHIVES = "archive string, records long"
@@ -253,8 +253,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     return files.repartition(max(files.count(), 1)).mapInArrow(records, RECORDS)
 
 
-def with_first_copies(pages: DataFrame, least: int = LEAST_SHARED) -> DataFrame:
-    """page_id, url, payload, digest and refers_to, ready to be written.
+def with_first_copies(pages: DataFrame, folder: str, least: int = LEAST_SHARED) -> DataFrame:
+    """page_id, url, payload, digest and refers_to, ready to be written; the table of first copies is kept in ``folder``.
 
     ``pages`` has the columns page_id, url and html; null html is an empty
     payload. Of equal payloads of ``least`` bytes or more the smallest page_id
@@ -264,6 +264,9 @@ def with_first_copies(pages: DataFrame, least: int = LEAST_SHARED) -> DataFrame:
     sized = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
     large = sized.where(F.octet_length("payload") >= least)
     firsts = large.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    # As a written table it has a known size: while it is small, the pages join it without a shuffle.
+    firsts.write.parquet(f"{folder}/firsts")
+    firsts = pages.sparkSession.read.schema("digest string, first long").parquet(f"{folder}/firsts")
     refers = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
     return sized.join(firsts, "digest", "left").select("page_id", "url", "payload", "digest", refers.alias("refers_to"))
 
@@ -276,7 +279,7 @@ def page_records(pages: DataFrame) -> DataFrame:
     """
     spark = pages.sparkSession
     folder = new_work_dir(spark, "warc")
-    archives = normalise(write_archives(with_first_copies(pages), f"{folder}/crawled"), f"{folder}/normalised")
+    archives = normalise(write_archives(with_first_copies(pages, folder), f"{folder}/crawled"), f"{folder}/normalised")
     delete_folder(spark, f"{folder}/crawled")
     page = lambda column: F.expr(f"try_cast(nullif(substring({column}, {len(PAGE) + 1}), '') as bigint)")
     return read_archives(archives).select(

@@ -42,7 +42,8 @@ def test_pages_come_back_with_their_first_copies(spark):
 
 
 def test_each_record_is_a_member_at_its_indexed_offset(spark, scratch):
-    pages = warc.with_first_copies(spark.createDataFrame(PAGES, "page_id long, url string, html string")).coalesce(1)
+    rows = spark.createDataFrame(PAGES, "page_id long, url string, html string")
+    pages = warc.with_first_copies(rows, scratch).coalesce(1)
     crawled = warc.write_archives(pages, f"{scratch}/crawled", archive_bytes=5000)
     assert crawled.count() > 1
     for archive in warc.normalise(crawled, f"{scratch}/normalised").collect():
