@@ -101,7 +101,8 @@ def string_groups(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
 
 def later_strings(frame: pd.DataFrame, length: int = LENGTH) -> pd.DataFrame:
     """(key, version, start, stop) of the stretches that later copies cover in the regions of one shard."""
-    frame = frame.sort_values(["key", "version", "start"], na_position="first", ignore_index=True)
+    place = ["key", "version", "start"]
+    frame = frame.drop_duplicates(place).sort_values(place, na_position="first", ignore_index=True)
     # A region equal to an earlier one is covered as a whole; only different regions need their suffixes sorted.
     copy = frame.duplicated("data")
     copies = frame.loc[copy, ["key", "version", "start"]]
@@ -147,7 +148,7 @@ def named_regions(docs: DataFrame, length: int) -> DataFrame:
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            frame = frame.sort_values(["key", "version"], na_position="first", ignore_index=True)
+            frame = frame.drop_duplicates(["key", "version"]).sort_values(["key", "version"], na_position="first", ignore_index=True)
             found = [regions(np.frombuffer(t.encode(), np.uint8), length) for t in frame["text"]]
             columns = (np.concatenate(c) for c in zip(*found))
             out = pd.DataFrame(dict(zip(("name", "digest", "start", "stop"), columns)))
@@ -191,15 +192,18 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH, wide: int = WIDE)
             yield pd.DataFrame(pieces, columns=columns)
 
     same_name = Window.partitionBy("name")
-    before = F.lag("digest").over(same_name.orderBy("digest", "key", "version", "start"))
-    spots = named_regions(docs, length).withColumn("later", F.col("later") | before.eqNullSafe(F.col("digest")))
+    region = F.struct("digest", "key", "version", "start")
+    spots = named_regions(docs, length).withColumn("before", F.lag(region).over(same_name.orderBy("digest", "key", "version", "start")))
+    # Repeated rows are one document, whose regions are no copies of each other.
+    spots = spots.where(~F.col("before").eqNullSafe(region))
+    spots = spots.withColumn("later", F.col("later") | F.col("before.digest").eqNullSafe(F.col("digest"))).drop("before")
     spots = spots.withColumn("different", F.count_if(~F.col("later")).over(same_name))
     spots = stored(spots.where("later or different > 1").drop("digest"))
 
     first = spots.where("not later")
     total = first.select(F.sum(F.col("stop") - F.col("start"))).first()[0] or 0
-    region = F.struct("start", "stop", "name", (F.col("different") > wide).alias("split"))
-    by_text = first.groupBy(F.col("key").alias("of"), F.col("version").alias("of_version")).agg(F.collect_list(region).alias("found"))
+    found = F.struct("start", "stop", "name", (F.col("different") > wide).alias("split"))
+    by_text = first.groupBy(F.col("key").alias("of"), F.col("version").alias("of_version")).agg(F.collect_list(found).alias("found"))
     same = docs["key"].eqNullSafe(by_text["of"]) & (docs["version"] == by_text["of_version"])
     fields = (F.col(f"found.{c}").alias(f"{c}s") for c in ("name", "start", "stop", "split"))
     texts = docs.join(by_text, same).select("key", "version", "text", *fields)
