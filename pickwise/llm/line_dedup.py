@@ -59,7 +59,8 @@ def later_copies(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """(doc, line_no) of the lines to delete; takes doc, which orders the documents, and text."""
     lines = stored(line_sequences(docs))
     counts = lines.groupBy("id", "check").count().where(F.col("count") > 1).drop("count")
-    repeated = stored(lines.join(counts, ["id", "check"], "left_semi"))
+    # Repeated rows are one document; their lines must not meet each other.
+    repeated = stored(lines.join(counts, ["id", "check"], "left_semi").dropDuplicates(["doc", "at"]))
     is_later = F.struct("doc", "at") > F.col("first")
     suffixes = stored(ranked(repeated.drop("line_no"), "id", "check"))
     runs = [suffixes.where(is_later & (F.col("words") >= least_words)).select("doc", "at", F.lit(1).alias("length"))]
