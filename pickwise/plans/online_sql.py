@@ -6,7 +6,7 @@ subqueries over views named after the stored tables.
 
 from __future__ import annotations
 
-from pickwise.sources.parsing_sql import PARSE_RECENT_HISTORY_SQL, VALID_EVENTS_SQL
+from pickwise.sources.parsing_sql import LOOKED_UP_HISTORY_SQL, PARSE_RECENT_HISTORY_SQL, VALID_EVENTS_SQL
 
 # Similarity edges from the stored lists, ranked by similarity then similarId.
 STORED_EDGES_SQL = """
@@ -17,14 +17,14 @@ WHERE r.productId IS NOT NULL AND r.score IS NOT NULL
 """
 
 
-def online_base(edges_sql: str) -> str:
-    """Common table expressions of the online score over the given ranked edges."""
+def online_base(edges_sql: str, history_sql: str = LOOKED_UP_HISTORY_SQL) -> str:
+    """Common table expressions of the online score over the given ranked edges and cached entries."""
     return f"""
 ev AS ({VALID_EVENTS_SQL}),
 cache AS (
   SELECT CAST(userId AS BIGINT) AS userId, CAST(productId AS BIGINT) AS productId, score,
          row_number() OVER (PARTITION BY userId ORDER BY position) - 1 AS idx
-  FROM ({PARSE_RECENT_HISTORY_SQL})
+  FROM ({history_sql})
 ),
 edges AS ({edges_sql}),
 trig AS (
@@ -118,7 +118,7 @@ GROUP BY u.userId
 
 # The uncut refreshed cache: all events newest first, then the old valid entries.
 REFRESH_RECENT_HISTORY_SQL = f"""
-WITH {_BASE}
+WITH {online_base(STORED_EDGES_SQL, PARSE_RECENT_HISTORY_SQL)}
 SELECT userId, CAST(position AS INTEGER) AS position, productId, score FROM ev_recent
 UNION ALL
 SELECT c.userId, CAST(coalesce(n.k, 0) + c.idx AS INTEGER), c.productId, c.score

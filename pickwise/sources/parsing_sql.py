@@ -128,10 +128,10 @@ FROM ({_MESSAGES}) WHERE {_MESSAGE_OK}
 """
 
 _HISTORY_ENTRIES = f"""
-SELECT userId, i - 1 AS position, {sql_int32(sql_trim('p[1]'))} AS productId,
+SELECT history_key, userId, i - 1 AS position, {sql_int32(sql_trim('p[1]'))} AS productId,
        {sql_decimal(sql_trim('p[2]'))} AS score, len(p) AS n
 FROM (
-  SELECT {sql_int32("regexp_extract(history_key, '^userId:([+-]?[0-9]+)$', 1)")} AS userId, i,
+  SELECT history_key, {sql_int32("regexp_extract(history_key, '^userId:([+-]?[0-9]+)$', 1)")} AS userId, i,
          {sql_split('entries[i]', ':')} AS p
   FROM (SELECT history_key, entries, unnest(generate_series(1, len(entries))) AS i FROM history_lists)
 )
@@ -143,3 +143,9 @@ PARSE_RECENT_HISTORY_SQL = f"""
 SELECT userId, CAST(position AS INTEGER) AS position, productId, score
 FROM ({_HISTORY_ENTRIES}) WHERE n >= 2 AND productId IS NOT NULL AND score IS NOT NULL
 """
+
+# The valid entries under the key that a lookup by user id finds.
+LOOKED_UP_HISTORY_SQL = f"""
+SELECT userId, position, productId, score FROM ({_HISTORY_ENTRIES})
+WHERE n >= 2 AND productId IS NOT NULL AND score IS NOT NULL AND history_key = 'userId:' || userId
+"""

@@ -47,7 +47,7 @@ from pickwise.operators import online
 from pickwise.operators.similarity import ranked_edges
 from pickwise.session import folder_names, new_work_dir, table_complete
 from pickwise.sources import rating_table
-from pickwise.sources.history import parsed_history
+from pickwise.sources.history import looked_up, parsed_history
 from pickwise.sources.messages import bad_rating_messages, event_rows, message_archive_stream
 from pickwise.sources.tables import (
     bucket_count,
@@ -141,7 +141,7 @@ class Lookups:
         self.folder = f"{folder}/buckets={self.buckets}"
         self.copied: set[int] = set()
         if not table_complete(spark, f"{self.folder}/history"):
-            write_buckets(parsed_history(history_lists), f"{self.folder}/history", ["userId"], self.buckets)
+            write_buckets(parsed_history(looked_up(history_lists)), f"{self.folder}/history", ["userId"], self.buckets)
         # Written at every start, so that a restart uses the similarity lists of the latest model run.
         write_buckets(ranked_edges(product_similars), f"{self.folder}/edges", ["productId", "rank"], self.buckets)
 

@@ -7,7 +7,7 @@ import online_fixtures as fx
 from pickwise import schemas
 from pickwise.operators import online
 from pickwise.operators.similarity import ranked_edges
-from pickwise.sources.history import parsed_history
+from pickwise.sources.history import looked_up, parsed_history
 from pickwise.sources.messages import event_rows
 
 
@@ -102,3 +102,10 @@ def test_written_cache_parses_back_to_the_refreshed_entries(spark, sf001, scratc
         F.col("productId").cast("bigint").alias("productId"), "score",
     )
     assert back.exceptAll(entries).count() == 0 and entries.exceptAll(back).count() == 0
+
+
+def test_only_the_plain_key_is_looked_up(spark):
+    keys = ["userId:5", "userId:+5", "userId:05", "userId:-3", "userId:0", "userId:-0", "userId:5\n", "user:5"]
+    history = fx.history(spark, [(key, [f"{n}:4.0"]) for n, key in enumerate(keys)])
+    found = {r["userId"]: [i["productId"] for i in r["items"]] for r in parsed_history(looked_up(history)).collect()}
+    assert found == {5: [0], -3: [3], 0: [4]}
