@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickwise.llm.tables import stored
+from pickwise.llm.tables import Steps
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, steps: Steps | None = None) -> DataFrame:
     """(node, component) for every node of ``links`` (columns a, b); the component is its smallest node.
 
     Alternating large-star and small-star steps (Kiveris et al., 2014): every
     node tells its neighbours the smallest node it knows, until each links to
     the smallest of its component only. The number of links never grows, and
-    a node with very many neighbours is joined to one row.
+    a node with very many neighbours is joined to one row. The result is read
+    from the table ``edges`` of ``steps``.
     """
-    edges = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct())
+    steps = steps or Steps(links.sparkSession, "components")
+    edges = steps.keep("edges", links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u > v").distinct())
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -24,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = stored(small.unionByName(least.select("u", F.col("m").alias("v"))).where("u > v").distinct())
+        edges = steps.keep("edges", small.unionByName(least.select("u", F.col("m").alias("v"))).where("u > v").distinct())
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             break

@@ -207,10 +207,11 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", p
     or has no letter is ``und`` with score 0, as is every text without a model. Every row gives one row.
     """
     passed = docs.columns if passed is None else passed
+    body = text if text in passed else "_text"
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            texts = frame["_text"]
+            texts = frame[body]
             spoken = [model is not None and t is not None and any(map(str.isalpha, t)) for t in texts]
             found = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "position_share": 0.0}, index=frame.index)
             known = np.flatnonzero(spoken)
@@ -223,10 +224,10 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", p
                     found.iloc[part, 0] = np.array(model.languages, dtype=object)[best]
                     found.iloc[part, 1] = np.clip(p[np.arange(len(part)), best], 0, 1)
                     found.iloc[part, 2] = share[np.arange(len(part)), best]
-            yield frame.drop(columns="_text").join(found)
+            yield frame[passed].join(found)
 
     kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in passed)
-    read = docs.select(*passed, F.col(text).alias("_text"))
+    read = docs.select(*passed) if text in passed else docs.select(*passed, F.col(text).alias(body))
     return read.mapInPandas(run, f"{kinds}, lang_pred string, score double, position_share double")
 
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pickwise.llm.components import connected_components
-from pickwise.llm.tables import read_columns, stored, stored_by
+from pickwise.llm.tables import Steps, read_columns
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -212,26 +212,26 @@ def verified(pairs: DataFrame, vectors: DataFrame, frequency: np.ndarray, simila
     return both.select("a", "b", "runs_a", "runs_b").mapInPandas(compare, f"a {kind}, b {kind}, alike boolean")
 
 
-def with_centrality(banded: DataFrame) -> DataFrame:
+def with_centrality(banded: DataFrame, steps: Steps) -> DataFrame:
     """Buckets (column band) of two texts or more with their ``size``, and ``central``: how many texts each text meets in all."""
     sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = stored(banded.join(sizes, "band"))
+    shared = steps.keep("shared", banded.join(sizes, "band"))
     central = shared.groupBy("key").agg(F.sum("size").alias("central"))
-    return stored(shared.join(central, "key"))
+    return steps.keep("buckets", shared.join(central, "key"))
 
 
-def unsettled(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+def unsettled(buckets: DataFrame, groups: DataFrame, steps: Steps) -> DataFrame:
     """The buckets that hold texts of several ``groups`` (node, component), with each text's ``group`` and ``open``.
 
     All texts but those of a bucket's largest group are open: two texts of different groups are never both closed.
     """
     known = groups.select(F.col("node").alias("key"), F.col("component").alias("known"))
     placed = buckets.drop("group", "open").join(known, "key", "left").withColumn("group", F.coalesce("known", "key")).drop("known")
-    placed = stored(placed)
+    placed = steps.keep("placed", placed)
     sizes = placed.groupBy("band", "group").agg(F.struct(F.count(F.lit(1)), F.max("central")).alias("n"))
     largest = sizes.groupBy("band").agg(F.max_by("group", "n").alias("largest"), F.count(F.lit(1)).alias("groups"))
     mixed = placed.join(largest.where("groups > 1").drop("groups"), "band")
-    return stored(mixed.withColumn("open", F.col("group") != F.col("largest")).drop("largest"))
+    return steps.keep("buckets", mixed.withColumn("open", F.col("group") != F.col("largest")).drop("largest"))
 
 
 def joined_groups(
@@ -240,6 +240,7 @@ def joined_groups(
     vectors: DataFrame,
     frequency: np.ndarray,
     similarity: float,
+    steps: Steps,
     rounds: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """``groups`` (node, component) joined wherever two texts of a bucket are similar, and the buckets not settled yet.
@@ -250,7 +251,7 @@ def joined_groups(
     ``rounds`` it ends when all buckets are.
     """
     order = Window.partitionBy("band").orderBy(F.desc("central"), "key")
-    buckets = unsettled(buckets, groups)
+    buckets = unsettled(buckets, groups, steps)
     n = 0
     while (rounds is None or n < rounds) and not buckets.isEmpty():
         leaders = (
@@ -260,7 +261,7 @@ def joined_groups(
             .select("band", *(F.col(c).alias(f"leader_{c}") for c in ("key", "weight", "rest", "group", "central", "open")))
             .withColumnRenamed("leader_key", "leader")
         )
-        leaders = stored(leaders)
+        leaders = steps.keep("leaders", leaders)
         # Two texts share no more than what either has left from the bucket's run on.
         most = F.least("rest", "leader_rest")
         near = most >= (similarity - 1e-6) * (F.col("weight") + F.col("leader_weight") - most)
@@ -270,13 +271,13 @@ def joined_groups(
         closed = buckets.where("not open").join(leaders.where("leader_open"), "band").where(near & after)
         met = met.select("key", "leader").unionByName(closed.select("key", "leader"))
         pairs = met.select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
-        alike = stored(verified(pairs, vectors, frequency, similarity).where("alike").select("a", "b"))
+        alike = steps.keep("alike", verified(pairs, vectors, frequency, similarity).where("alike").select("a", "b"))
         # Who has met the last member of the bucket has met all.
         buckets = buckets.where(F.col("size") > 4**n)
         if not alike.isEmpty():
             known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            groups = stored(connected_components(known.unionByName(alike)))
-            buckets = unsettled(buckets, groups)
+            groups = steps.keep("groups", connected_components(known.unionByName(alike), steps))
+            buckets = unsettled(buckets, groups, steps)
         n += 1
     return groups, buckets
 
@@ -307,46 +308,86 @@ def rarest_runs(vectors: DataFrame, frequency: np.ndarray, similarity: float) ->
     return vectors.mapInPandas(select, f"band long, key {kind}, weight double, rest double")
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
-    """The near-duplicate group of every document: ``key``, group (its smallest key), copies.
+def text_groups(docs: DataFrame, similarity: float, steps: Steps) -> tuple[DataFrame, DataFrame]:
+    """The (key, digest) of every row of ``docs`` (key, text), and the group of every different text.
 
-    ``copies`` is the number of rows in the group. Documents are in one group if
-    a chain of texts that are similar enough connects them. Every row gives one
-    row. A null text, or one without words, is in no group: its row has its own
-    key and 1 copy.
+    A text has the columns digest, name (its smallest key), n (its rows),
+    group (the smallest key of its group), copies (the rows of the group) and
+    first, which is true for one text of each group, one with the smallest key.
+    Null texts and texts without words have a null digest and no group.
     """
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     frequency = run_frequencies(docs)
-    signed = stored(signatures(docs, frequency))
+    signed = steps.keep("signed", signatures(docs, frequency))
     texts = signed.where(F.col("bands").isNotNull()).groupBy("digest").agg(
-        F.min("key").alias("key"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("n")
+        F.min("key").alias("name"), F.first("bands").alias("bands"), F.count(F.lit(1)).alias("n")
     )
-    texts = stored(texts)
+    # Texts are numbered for the search: keys may be null or stand for several texts.
+    texts = steps.keep("texts", texts.withColumn("key", F.monotonically_increasing_id()))
     banded = texts.select(F.explode("bands").alias("band"), "key")
     shared = banded.groupBy("band").count().where("count > 1")
-    candidates = docs.join(banded.join(shared, "band", "left_semi").select("key").distinct(), "key", "left_semi")
-    vectors = stored_by(run_vectors(candidates, frequency), "key")
+    met = texts.join(banded.join(shared, "band", "left_semi").select("key").distinct(), "key", "left_semi")
+    met = met.select("key", F.col("digest").alias("met_digest"), F.col("name").alias("met_name"))
+    read = docs.select(F.unhex(F.md5("text")).alias("digest"), F.col("key").alias("name"), "text")
+    candidates = read.join(met, (F.col("digest") == F.col("met_digest")) & F.col("name").eqNullSafe(F.col("met_name")))
+    vectors = steps.keep("vectors", run_vectors(candidates.select("key", "text"), frequency), buckets_of="key")
     weight = vectors.select("key", "weight", F.col("weight").alias("rest"))
-    buckets = with_centrality(banded.join(weight, "key"))
+    buckets = with_centrality(banded.join(weight, "key"), steps)
 
-    alone = buckets.where(F.lit(False)).select(F.col("key").alias("node"), F.col("key").alias("component"))
-    groups, left = joined_groups(buckets, alone, vectors, frequency, similarity, BUCKET_ROUNDS)
+    alone = docs.sparkSession.createDataFrame([], "node long, component long")
+    groups, left = joined_groups(buckets, alone, vectors, frequency, similarity, steps, BUCKET_ROUNDS)
     around = left.select("key").distinct()
     seekers = left.where("open").select("key").distinct()
-    sought = stored(rarest_runs(vectors.join(seekers, "key", "left_semi"), frequency, similarity).select("band").distinct())
+    sought = rarest_runs(vectors.join(seekers, "key", "left_semi"), frequency, similarity).select("band").distinct()
+    sought = steps.keep("sought", sought)
     runs = rarest_runs(vectors.join(around, "key", "left_semi"), frequency, similarity)
-    rare = with_centrality(runs.join(sought, "band", "left_semi"))
-    groups, _ = joined_groups(rare, groups, vectors, frequency, similarity)
+    rare = with_centrality(runs.join(sought, "band", "left_semi"), steps)
+    groups, _ = joined_groups(rare, groups, vectors, frequency, similarity, steps)
+
     placed = texts.join(groups, texts["key"] == groups["node"], "left").select(
-        "digest", "n", F.coalesce("component", "key").alias("group")
+        "digest", "name", "n", F.coalesce("component", "key").alias("component")
+    )
+    order = F.struct(F.col("name").isNull(), "name", "digest")
+    whole = placed.groupBy("component").agg(
+        F.min("name").alias("group"), F.sum("n").alias("copies"), F.min(order)["digest"].alias("first")
     )
-    sizes = placed.groupBy("group").agg(F.sum("n").alias("copies"))
-    grouped = stored(placed.drop("n").join(sizes, "group"))
-    return signed.withColumn("digest", F.when(F.col("bands").isNotNull(), F.col("digest"))).join(grouped, "digest", "left").select(
+    grouped = placed.join(whole, "component").drop("component").withColumn("first", F.col("first") == F.col("digest"))
+    grouped = steps.keep("grouped", grouped)
+    steps.forget_all_but("signed", "grouped")
+    return signed.select("key", F.when(F.col("bands").isNotNull(), F.col("digest")).alias("digest")), grouped
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """The near-duplicate group of every document: ``key``, group (its smallest key), copies.
+
+    ``copies`` is the number of rows in the group. Documents are in one group if
+    a chain of texts that are similar enough connects them. Every row gives one
+    row, repeated ones too. Only texts make a group: different texts of one key
+    are different documents, and equal texts with null keys are copies. A group
+    without any key has a null name. A null text, or one without words, is in
+    no group: its row has its own key and 1 copy.
+    """
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    signed, grouped = text_groups(docs, similarity, Steps(docs.sparkSession, "near-duplicates"))
+    return signed.join(grouped, "digest", "left").select(
         F.col("key").alias(key), F.coalesce("group", "key").alias("group"), F.coalesce("copies", F.lit(1)).alias("copies")
     )
 
 
+def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
+    """One row of ``docs`` from each near-duplicate group, with all its columns; one of the smallest key.
+
+    Of repeated rows one stays. Null texts and texts without words are in no group and all stay.
+    """
+    named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    _, grouped = text_groups(named, similarity, Steps(docs.sparkSession, "near-duplicates"))
+    first = grouped.where("first").select(F.col("digest").alias("_digest"), F.col("name").alias("_name"), F.col("n").alias("_n"))
+    same = (F.unhex(F.md5(F.col(text))) == F.col("_digest")) & F.col(key).eqNullSafe(F.col("_name"))
+    found = docs.join(first, same)
+    # A text that occurs once can't repeat, so only few rows are shuffled to look for repeats.
+    kept = found.where("_n = 1").unionByName(found.where("_n > 1").dropDuplicates(["_digest"])).select(docs.columns)
+    return kept.unionByName(docs.where(~F.coalesce(F.col(text).rlike(r"[^\x20\x09-\x0D]"), F.lit(False))))
+
+
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every stored document."""
     return near_duplicates(read_columns(spark, root, "documents", "doc_id", "text"))

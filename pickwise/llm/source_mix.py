@@ -177,6 +177,19 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     return mixed.join(facts, same).select(key, "size", mixed["source"], "source_size", "target", "taken")
 
 
+def taken_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **rule) -> DataFrame:
+    """The rows of ``docs`` with all their columns, each as often as the mix of sources takes it in whole copies.
+
+    The mix is that of ``mix_sources``. A row without words is taken never;
+    rows with a null or repeated ``key`` are dealt like all others.
+    """
+    sized = docs.withColumns({"_length": word_count(text), "_origin": F.array(source)})
+    totals = {r[0]: r[1] for r in sized.groupBy(source).agg(F.sum("_length")).collect()}
+    mixed = mix_documents(sized, "_origin", "_length", target_sizes(totals, **rule), key=key)
+    copies = mixed.where("_length > 0").withColumn("_copies", F.round(F.col("taken") / F.col("_length")).cast("int"))
+    return copies.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+
+
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every stored document a mix of all sources takes."""
     mixed = mix_sources(read_columns(spark, root, "documents", "doc_id", "text", "source"))

@@ -25,22 +25,53 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored_by(df: DataFrame, column: str) -> DataFrame:
-    """``df`` computed once and kept in buckets of ``column``: joins on it do not shuffle these rows again.
-
-    The files lie in a new work folder; the table name that Spark needs to write buckets is given up at once.
-    """
-    spark = df.sparkSession
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"stored_{uuid4().hex}"
-    writer = df.repartition(buckets, column).write.format("parquet").bucketBy(buckets, column).sortBy(column)
-    writer.option("path", f"{new_work_dir(spark, 'buckets')}/rows").saveAsTable(name)
-    kept = spark.table(name)
-    spark.sql(f"DROP TABLE {name}")
-    return kept
-
-
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling operator has written and no longer needs."""
     where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
+
+
+class Steps:
+    """The intermediate tables of one run of an operator, in a new work folder.
+
+    Every table has a name. Once a newer table of the same name is complete,
+    the older one is deleted, so a long search holds the rows of its last
+    step on disk and not those of all steps.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = new_work_dir(spark, name)
+        self.paths: dict[str, str] = {}
+
+    def keep(self, name: str, df: DataFrame, buckets_of: str | None = None) -> DataFrame:
+        """``df`` computed once and read back from storage.
+
+        With ``buckets_of`` it lies in buckets of that column, one row for each
+        value: joins on the column do not shuffle these rows again.
+        """
+        path = f"{self.folder}/{name}-{uuid4().hex[:8]}"
+        if buckets_of is None:
+            df.write.parquet(path)
+            kept = self.spark.read.schema(df.schema).parquet(path)
+        else:
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            writer = df.repartition(n, buckets_of).dropDuplicates([buckets_of]).write.format("parquet")
+            # Spark writes buckets for named tables only; the name is given up at once.
+            table = f"stored_{uuid4().hex}"
+            writer.bucketBy(n, buckets_of).sortBy(buckets_of).option("path", path).saveAsTable(table)
+            kept = self.spark.table(table)
+            self.spark.sql(f"DROP TABLE {table}")
+        self.forget(name)
+        self.paths[name] = path
+        return kept
+
+    def forget(self, *names: str) -> None:
+        """Delete the tables of these names that were written."""
+        for name in names:
+            if name in self.paths:
+                delete_folder(self.spark, self.paths.pop(name))
+
+    def forget_all_but(self, *names: str) -> None:
+        """Delete all tables but those that the operator's result is read from."""
+        self.forget(*(name for name in list(self.paths) if name not in names))
