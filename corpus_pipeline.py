@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pickwise.llm import near_dedup
 from pickwise.llm.bpe import encode_documents, word_vocabulary_path
 from pickwise.llm.language_id import UNDETERMINED, fit, identify
 from pickwise.llm.line_dedup import delete_repeated_lines
-from pickwise.llm.near_dedup import near_duplicates
-from pickwise.llm.source_mix import mix_sources
+from pickwise.llm.source_mix import taken_documents
 from pickwise.llm.tables import read_columns
 from pickwise.session import new_work_dir
 
@@ -39,17 +39,13 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document of the smallest id from each group of near-duplicates."""
-    groups = near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("group"))).select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["kept"]), "left_semi").select(*DOCUMENT)
+    """The document of the smallest id from each group of near-duplicates; of repeated rows one stays."""
+    return near_dedup.one_of_each_group(docs.select(*DOCUMENT))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, in whole copies."""
-    mix = mix_sources(docs).where("size > 0").select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-    taken = docs.join(mix.where("copies > 0"), "doc_id")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*DOCUMENT)
+    return taken_documents(docs.select(*DOCUMENT))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
