@@ -35,6 +35,16 @@ FILES = T.StructType(
     ]
 )
 
+WITHDRAWN = T.StructType([T.StructField("file_name", T.StringType())])
+
+# What a version that replaces the table takes over from those before it, next to the rows.
+RECORDS = {
+    "files": FILES,
+    "rejected_lines": schemas.TEXT_LINES,
+    "rejected_messages": schemas.RATING_MESSAGES,
+    "log_mark": LOG_MARK,
+}
+
 
 def ratings(spark: SparkSession, table: str) -> DataFrame:
     """All ratings of the table: userId, productId, score, timestamp."""
@@ -132,3 +142,29 @@ def add_logged(spark: SparkSession, events: DataFrame, upto: int, table: str) ->
     fresh = _not_added(spark, events.dropDuplicates(["msg_offset"]), table)
     parts = {"rows": fresh.select(*ROWS.fieldNames()), "log_mark": spark.createDataFrame([(upto,)], LOG_MARK)}
     commit_version(spark, table, parts)
+
+
+def withdraw_files(spark: SparkSession, lines: DataFrame, names: DataFrame, table: str) -> None:
+    """Take the rows of the loaded files ``names`` (file_name) out of the table, for each file once.
+
+    ``lines`` holds the files' text. For every valid line one equal row goes, never
+    one that came from a message. The files still count as loaded, so they do not come back.
+    """
+    known = read_versions(spark, table, WITHDRAWN, "withdrawn")
+    loaded = loaded_files(spark, table).select("file_name")
+    fresh = names.join(loaded, "file_name", "left_semi").join(known, "file_name", "left_anti")
+    if fresh.isEmpty():
+        return
+    gone = _without_offset(L.load_rating_lines(lines.join(fresh, "file_name", "left_semi")))
+    gone = gone.groupBy(*COLUMNS).agg(F.count(F.lit(1)).alias("gone"))
+    rows = read_versions(spark, table, ROWS)
+    loose = rows.where("msg_offset is null").select(*COLUMNS)
+    # Equal rows are counted and not gathered, so a row that repeats very often stays spread over the tasks.
+    held = loose.join(gone.select(*COLUMNS), COLUMNS, "left_semi").groupBy(*COLUMNS).agg(F.count(F.lit(1)).alias("held"))
+    left = held.join(gone, COLUMNS).where("held > gone")
+    left = left.withColumn("n", F.explode(F.sequence(F.lit(1), F.col("held") - F.col("gone"))))
+    kept = loose.join(gone, COLUMNS, "left_anti").unionByName(left.select(*COLUMNS))
+    kept = _without_offset(kept).unionByName(rows.where("msg_offset is not null"))
+    parts = {name: read_versions(spark, table, schema, name) for name, schema in RECORDS.items()}
+    parts |= {"rows": clustered(kept, ["userId", "productId", "timestamp"]), "withdrawn": known.unionByName(fresh)}
+    commit_version(spark, table, parts, full=True)

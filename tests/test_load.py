@@ -10,7 +10,7 @@ import pytest
 
 from pickwise import schemas
 from pickwise.functions.text import int32_or_null
-from pickwise.plans import load_job
+from pickwise.plans import load_job, resent_job
 from pickwise.sources import lines as L
 from pickwise.sources import rating_table as R
 from pickwise.sources.history import parse_recent_history
@@ -215,3 +215,21 @@ def test_text_files_are_numbered_across_blocks(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert found == {(path, i + 1): line for path, lines in texts.items() for i, line in enumerate(lines)}
+
+
+def test_resent_files_are_taken_back_once(spark, scratch):
+    # Made-up files: b repeats a, c has the same lines at other numbers.
+    lines = ["7 1 4.0 100", "7 1 4.0 100", "", "bad line"]
+    rows = [(f, n + (f == "c"), line) for f in "bac" for n, line in enumerate(lines, 1)]
+    drops = spark.createDataFrame(rows, schemas.TEXT_LINES)
+    table = f"{scratch}/Rating"
+    stored = [(7, 1, 4.0, 100), (7, 1, None, 100), (8, 2, 1.0, 5)]
+    R.start(spark, spark.createDataFrame(stored, schemas.RATINGS), table)
+    R.add_files(spark, drops, table)
+    assert R.ratings(spark, table).count() == 9
+    for _ in range(2):
+        report = resent_job.take_back_copies(spark, drops, scratch)
+        assert sorted(map(tuple, report.collect())) == [("a", 4, None, 0), ("b", 4, "a", 2), ("c", 4, None, 0)]
+        R.add_files(spark, drops, table)
+        left = sorted(map(tuple, R.ratings(spark, table).collect()), key=str)
+        assert left == sorted(stored + [(7, 1, 4.0, 100)] * 4, key=str)
