@@ -18,6 +18,10 @@ from pickwise.functions.text import decimal_or_null, field, int32_or_null, java_
 MESSAGE_SEPARATOR = "|"
 MESSAGE_MIN_FIELDS = 4
 
+# Stored messages that a replay takes into one micro-batch, in bytes. Every batch has fixed costs and scores
+# its users anew, so small files are read together.
+REPLAY_BATCH_BYTES = 256 * 1024 * 1024
+
 
 def _message_fields(messages: DataFrame) -> DataFrame:
     f = split_fields(F.col("value"), MESSAGE_SEPARATOR)
@@ -104,7 +108,7 @@ def rating_stream(
     return reader.load(path)
 
 
-def message_archive_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The stored message log of ``root`` replayed as a stream, one file per micro-batch."""
+def message_archive_stream(spark: SparkSession, root: str, batch_bytes: int = REPLAY_BATCH_BYTES) -> DataFrame:
+    """The stored message log of ``root`` replayed as a stream, in micro-batches of files that hold up to ``batch_bytes``."""
     path = stream_source_path(spark, source_path(root, "rating_messages"))
-    return rating_stream(spark, fmt="parquet", path=path, maxFilesPerTrigger="1")
+    return rating_stream(spark, fmt="parquet", path=path, maxBytesPerTrigger=str(batch_bytes))

@@ -14,7 +14,7 @@ from pickwise import schemas
 from pickwise.operators import online, stats
 from pickwise.operators.similarity import ranked_edges
 from pickwise.sources.history import parsed_history
-from pickwise.sources.messages import event_rows, rating_stream
+from pickwise.sources.messages import event_rows, message_archive_stream, rating_stream
 from pickwise.sources import rating_table as R
 from pickwise.streaming import event_log, live_stats, online_lists, online_stream
 
@@ -174,3 +174,16 @@ def test_folding_the_log_adds_each_batch_once(spark, scratch):
     fold_log(spark, f"{out}/log", table)
     rows = sorted(tuple(r) for r in R.ratings(spark, table).collect())
     assert rows == [(1, 2, 3.0, 4), (1, 2, 3.0, 4), (1, 7, 4.0, 100), (2, 8, 1.0, 200), (3, 9, 5.0, 300)]
+
+
+def test_a_replay_reads_small_files_together(spark, scratch):
+    topic = os.path.join(scratch, "rating_messages.parquet")
+    os.makedirs(topic)
+    for n in range(6):
+        _drop(topic, f"b{n}.parquet", [f"{n}|1|4.0|{n}"], n)
+    for batch_bytes, batches in ((1 << 20, {0}), (1, set(range(6)))):
+        out = os.path.join(scratch, f"log{batch_bytes}")
+        event_log.log_events(message_archive_stream(spark, scratch, batch_bytes), out, available_now=True).awaitTermination()
+        rows = event_log.read_log(spark, f"{out}/log").collect()
+        assert sorted(r["userId"] for r in rows) == list(range(6))
+        assert {r["batch_id"] for r in rows} == batches
