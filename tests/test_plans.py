@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pickwise.operators import factors
+from pickwise.operators import factors, similarity
 from pickwise.plans import statistics_job
 from pickwise.sources.tables import read_source
 
@@ -28,3 +28,15 @@ def test_factor_kernels_never_join_pairs(spark, sf001):
     # Users and products meet in one shuffle, and no window ranks the lists afterwards.
     plan = _plan(factors.user_top_k(users, products))
     assert plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan
+
+
+def test_similar_lists_are_nested_where_they_are_ranked(spark, sf001):
+    ranked = similarity.similar_products(read_source(spark, sf001, "product_factors"))
+    # One shuffle brings the vectors together and one the pairs of each product.
+    assert _plan(similarity.nest_similar(ranked)).count("Exchange hashpartitioning") == 2
+
+
+def test_vectors_are_copied_for_few_blocks(spark):
+    vectors = spark.range(40_000).selectExpr("id as productId", "array(float(id), float(1)) as features").coalesce(1)
+    copies = factors.blocks.self_block_groups(vectors, factors.cosine_blocks(40_000, 2), "productId", "features")
+    assert copies.count() == 2 * 40_000
