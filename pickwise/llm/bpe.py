@@ -20,6 +20,7 @@ import os
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -160,6 +161,20 @@ def normalised(text: str) -> str:
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
+def text_batches(frame: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The rows of ``frame`` (column text) in order, in parts of about ``BATCH_CHARS`` characters.
+
+    Ids and decoded text take several times the memory of the text, so a worker holds those of one part only.
+    """
+    chars = np.cumsum([len(t or "") for t in frame["text"]])
+    start = 0
+    while start < len(frame):
+        before = chars[start - 1] if start else 0
+        end = int(np.searchsorted(chars, before + BATCH_CHARS)) + 1
+        yield frame.iloc[start:end]
+        start = end
+
+
 @lru_cache(maxsize=2)
 def vocabulary(path: str) -> BpeVocabulary:
     """The vocabulary at ``path``, read once in each Python worker."""
@@ -176,8 +191,8 @@ def encode_documents(docs: DataFrame, path: str, key: str = "doc_id", text: str
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = vocabulary(path)
-        for frame in frames:
-            ids = list(bpe.encode_texts(frame["text"]))
+        for frame in chain.from_iterable(map(text_batches, frames)):
+            ids = bpe.encode_batch([t or "" for t in frame["text"]])
             yield pd.DataFrame({"key": frame["key"], "token_ids": ids, "decoded": [bpe.decode(i) for i in ids]})
 
     kind = docs.schema[key].dataType.simpleString()

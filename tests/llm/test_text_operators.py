@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -214,3 +215,11 @@ def test_a_key_in_many_documents_of_one_source_is_an_example(spark):
 
 def test_vocabulary_folder_is_a_parameter():
     assert bpe.word_vocabulary_path("/some/folder") == os.path.join("/some/folder", "word_bpe_49k.json")
+
+
+def test_token_ids_leave_a_worker_in_parts_of_bounded_text():
+    texts = ["ab " * 700_000, None, "", "c " * 600_000, "d " * 600_000, "e", None]
+    parts = [list(part["text"]) for part in bpe.text_batches(pd.DataFrame({"text": texts}))]
+    assert [t for part in parts for t in part] == texts
+    assert [len(part) for part in parts] == [1, 4, 2]
+    assert list(bpe.text_batches(pd.DataFrame({"text": []}))) == []
