@@ -1,13 +1,11 @@
 """Native array expressions for factor vectors.
 
-Used where pairs are already rows (rated pairs, candidate checks); the
-all-pairs work goes through the blocked kernels instead.
+Used where pairs are already rows with both vectors; rated pairs and
+all-pairs work go through the blocked kernels instead.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,27 +27,3 @@ def norm(a: Column) -> Column:
 def cosine(a: Column, b: Column) -> Column:
     """Cosine similarity of two arrays; null when either is a zero vector."""
     return F.try_divide(dot(a, b), norm(a) * norm(b))
-
-
-def _batch_dot(a: pd.Series, b: pd.Series) -> pd.Series:
-    if len(a) == 0:
-        return pd.Series([], dtype="float64")
-    left = np.vstack(a.to_numpy()).astype(np.float64)
-    right = np.vstack(b.to_numpy()).astype(np.float64)
-    return pd.Series(np.einsum("ij,ij->i", left, right))
-
-
-_DOT_UDF = None
-
-
-def dot_batched(a: Column, b: Column) -> Column:
-    """Dot products of two array columns, one Arrow batch at a time.
-
-    Higher-order array functions run outside whole-stage code generation;
-    stacking a batch of vectors and multiplying them in NumPy measured about
-    twice as fast on rated pairs of 50-dimensional factors.
-    """
-    global _DOT_UDF
-    if _DOT_UDF is None:
-        _DOT_UDF = F.pandas_udf(_batch_dot, "double")
-    return _DOT_UDF(a, b)
