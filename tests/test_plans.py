@@ -36,6 +36,11 @@ def test_similar_lists_are_nested_where_they_are_ranked(spark, sf001):
     assert _plan(similarity.nest_similar(ranked)).count("Exchange hashpartitioning") == 2
 
 
+def test_similar_lists_shuffle_vectors_and_no_pairs(spark, sf001):
+    plan = _plan(similarity.similar_lists(read_source(spark, sf001, "product_factors")))
+    assert plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan and "Aggregate" not in plan
+
+
 def test_vectors_are_copied_for_few_blocks(spark):
     vectors = spark.range(40_000).selectExpr("id as productId", "array(float(id), float(1)) as features").coalesce(1)
     copies = factors.blocks.self_block_groups(vectors, factors.cosine_blocks(40_000, 2), "productId", "features")
