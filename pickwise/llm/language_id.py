@@ -36,6 +36,9 @@ PAD = 256
 # Windows read at once; the arrays of one step then stay in the processor's cache.
 COLUMNS = 4096
 
+# Characters of text that a task labels and returns at a time.
+PART_CHARS = 2_000_000
+
 
 @dataclass
 class LanguageModel:
@@ -199,6 +202,25 @@ def labelled_sample(docs: DataFrame, learn: Column, text: str, language: str, ke
     return [r[2] for r in rows], [r[0] for r in rows]
 
 
+def labelled_parts(frame: pd.DataFrame, model: LanguageModel | None, text: str, passed: list[str]) -> Iterator[pd.DataFrame]:
+    """The columns ``passed`` of ``frame`` with the language of each ``text``, about ``PART_CHARS`` characters at a time.
+
+    That bounds the memory of the windows and of the rows on their way back to Spark.
+    """
+    chars = np.cumsum([len(t) if t is not None else 0 for t in frame[text]], dtype=np.int64)
+    for rows in np.split(np.arange(len(frame)), np.flatnonzero(np.diff(chars // PART_CHARS)) + 1):
+        part = frame.iloc[rows]
+        found = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "position_share": 0.0}, index=part.index)
+        known = np.flatnonzero([model is not None and t is not None and any(map(str.isalpha, t)) for t in part[text]])
+        if len(known):
+            p, share = document_probabilities(model, [part[text].iat[i].encode(errors="replace") for i in known])
+            best = p.argmax(axis=1)
+            found.iloc[known, 0] = np.array(model.languages, dtype=object)[best]
+            found.iloc[known, 1] = np.clip(p[np.arange(len(known)), best], 0, 1)
+            found.iloc[known, 2] = share[np.arange(len(known)), best]
+        yield part[passed].join(found)
+
+
 def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", passed: list[str] | None = None) -> DataFrame:
     """The columns ``passed`` of ``docs`` (by default all) with lang_pred, score and position_share.
 
@@ -211,20 +233,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text", p
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            texts = frame[body]
-            spoken = [model is not None and t is not None and any(map(str.isalpha, t)) for t in texts]
-            found = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "position_share": 0.0}, index=frame.index)
-            known = np.flatnonzero(spoken)
-            # A few megabytes of text at a time bound the memory of the windows.
-            chars = np.cumsum([len(texts.iat[i]) for i in known], dtype=np.int64)
-            for part in np.split(known, np.flatnonzero(np.diff(chars // 2_000_000)) + 1):
-                if len(part):
-                    p, share = document_probabilities(model, [texts.iat[i].encode(errors="replace") for i in part])
-                    best = p.argmax(axis=1)
-                    found.iloc[part, 0] = np.array(model.languages, dtype=object)[best]
-                    found.iloc[part, 1] = np.clip(p[np.arange(len(part)), best], 0, 1)
-                    found.iloc[part, 2] = share[np.arange(len(part)), best]
-            yield frame[passed].join(found)
+            yield from labelled_parts(frame, model, body, passed)
 
     kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in passed)
     read = docs.select(*passed) if text in passed else docs.select(*passed, F.col(text).alias(body))

@@ -223,3 +223,11 @@ def test_token_ids_leave_a_worker_in_parts_of_bounded_text():
     assert [t for part in parts for t in part] == texts
     assert [len(part) for part in parts] == [1, 4, 2]
     assert list(bpe.text_batches(pd.DataFrame({"text": []}))) == []
+
+
+def test_labelled_texts_go_back_in_parts_of_bounded_size():
+    texts = ["1" * (language_id.PART_CHARS // 2), None] * 6
+    frame = pd.DataFrame({"doc_id": range(12), "text": texts})
+    parts = list(language_id.labelled_parts(frame, None, "text", ["doc_id", "text"]))
+    assert max(part["text"].str.len().sum() for part in parts) <= language_id.PART_CHARS
+    assert pd.concat(parts)["doc_id"].tolist() == list(range(12))
